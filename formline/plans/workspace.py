@@ -106,3 +106,69 @@ class Workspace:
         from formline.operators.split import labelled_rows
 
         return labelled_rows(self.feature_table, self.split_date)
+
+    # -- models ---------------------------------------------------------------
+    @cached_property
+    def train(self) -> DataFrame:
+        return self.labelled.filter(F.col("split") == "train")
+
+    @cached_property
+    def test(self) -> DataFrame:
+        return self.labelled.filter(F.col("split") == "test")
+
+    @cached_property
+    def train_summary(self) -> dict:
+        """Training row count and mean goals per side (one aggregate)."""
+        row = self.train.agg(
+            F.count(F.lit(1)).alias("n"), F.avg("home_goals").alias("home"), F.avg("away_goals").alias("away")
+        ).first()
+        return {"n": row["n"], "mean_home": row["home"], "mean_away": row["away"]}
+
+    @cached_property
+    def scaler(self) -> list[tuple[float, float]]:
+        from formline.operators.split import scaler_stats
+
+        return scaler_stats(self.train)
+
+    @cached_property
+    def result_model_path(self) -> str:
+        """Fit the result model (scaling included) and save it; returns the saved path."""
+        from formline.operators import models
+
+        model = models.fit_result_model(self.train, self.scaler, self.train_summary["n"])
+        return models.save(model, self.store.new_path("result_model"))
+
+    @cached_property
+    def goal_model_path(self) -> str:
+        """Fit the home and away goal models as one bundle and save it; returns the saved path."""
+        from formline.operators import models
+
+        s = self.train_summary
+        model = models.fit_goal_models(self.train, self.scaler, s["mean_home"], s["mean_away"])
+        return models.save(model, self.store.new_path("goal_model"))
+
+    @cached_property
+    def result_model(self):
+        from formline.operators import models
+
+        return models.load(self.result_model_path)
+
+    @cached_property
+    def goal_model(self):
+        from formline.operators import models
+
+        return models.load(self.goal_model_path)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Both models applied to rows carrying the eight features."""
+        from formline.operators import models
+
+        return models.score_goals(self.goal_model, models.score_results(self.result_model, df))
+
+    @cached_property
+    def held_out(self) -> DataFrame:
+        """Test rows scored by both models, with goal labels (published)."""
+        from formline.operators.split import with_goal_labels
+
+        scored = self.score(with_goal_labels(self.test))
+        return self.store.publish_and_read(scored.withColumn("actual", F.col("result")), "held_out_scores")

@@ -172,3 +172,9 @@ class Workspace:
 
         scored = self.score(with_goal_labels(self.test))
         return self.store.publish_and_read(scored.withColumn("actual", F.col("result")), "held_out_scores")
+
+    # -- fixtures -------------------------------------------------------------
+    @cached_property
+    def latest(self) -> DataFrame:
+        """Each team's latest home and away feature-row snapshot (published)."""
+        return self.store.publish_and_read(form.latest_venue_snapshots(self.feature_table), "latest_venue_form")

@@ -7,6 +7,8 @@ white space and letter case -- so variants can be reported.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
@@ -14,6 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
+# The functions here run inside Python tasks.  Ship this module's code with
+# them, so executors need only PySpark, NumPy and pandas installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _key(name):
     if name is None:

@@ -155,11 +155,13 @@ def feature_rows(by_match: DataFrame) -> DataFrame:
 class FormBuild:
     """The intermediate frames of one feature-table build, shared by the reports built on it."""
 
-    def __init__(self, match_table: DataFrame, n: int = FORM_WINDOW):
+    def __init__(self, match_table: DataFrame, n: int = FORM_WINDOW, collisions: DataFrame | None = None):
+        """``collisions`` may come from a wider table than ``match_table`` (incremental refresh
+        rebuilds a subset of matches but must flag collisions of the whole table)."""
         self.match_table = match_table
         self.dated = dated(match_table)
         self.all_team_rows = team_rows(self.dated)
-        self.collisions = date_collisions(self.all_team_rows)
+        self.collisions = collisions if collisions is not None else date_collisions(self.all_team_rows)
         self.flagged = flag_collisions(self.dated, self.collisions)
         self.kept_matches = self.flagged.filter(~F.col("collides")).drop("collides")
         self.team_rows = team_rows(self.kept_matches)

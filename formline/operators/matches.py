@@ -228,3 +228,22 @@ def stage_counts(match_table: DataFrame) -> dict:
     """Counts for the job report (one small aggregate)."""
     row = match_table.agg(F.count(F.lit(1)).alias("matches")).first()
     return {"matches": row["matches"]}
+
+
+def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Latest version per match identity over two versions tables (idempotent: merging twice changes nothing)."""
+    cols = (*MATCH_KEY, *_VERSION_FIELDS, "first_scored_at")
+    both = current.select(*cols).unionByName(incoming.select(*cols))
+    v = F.max_by(F.struct(*_VERSION_FIELDS), F.struct("loaded_at", "line_no"))
+    return both.groupBy(*MATCH_KEY).agg(v.alias("v"), F.min("first_scored_at").alias("first_scored_at")).select(
+        *MATCH_KEY, *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS], "first_scored_at"
+    )
+
+
+def key_condition(left: DataFrame, right: DataFrame):
+    """Null-safe equality on the match identity (null names equal each other)."""
+    cond = None
+    for c in MATCH_KEY:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond

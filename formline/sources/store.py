@@ -23,10 +23,11 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    folder = folder or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return folder.rstrip("/")

@@ -14,6 +14,15 @@ def trimmed(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
+def parse_trimmed_day_first(text: Column) -> Column:
+    """Parse already-trimmed text as a day-first date; null unless it names a real day."""
+    parts = F.split(text, "/")
+    year = parts[2].cast("int")
+    year = F.when(F.length(parts[2]) == 2, year + 2000).otherwise(year)
+    stamp = F.try_make_timestamp_ntz(year, parts[1].cast("int"), parts[0].cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(DAY_FIRST_PATTERN), stamp.cast("date"))
+
+
 def parse_day_first(col: Column) -> Column:
     """Parse a raw date as day-first; two-digit years are 20yy.
 
@@ -21,24 +30,23 @@ def parse_day_first(col: Column) -> Column:
     :func:`date_status` to tell those apart.  Impossible days such as 31/02
     are malformed, not rolled over.
     """
-    text = trimmed(col)
-    day = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(text, DAY_FIRST_PATTERN, 2)
-    year = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
-    year4 = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
-    iso = F.concat_ws("-", year4, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return parse_trimmed_day_first(trimmed(col))
 
 
-def date_status(col: Column) -> Column:
-    """'empty' for null or blank text, 'ok' for a real day-first date, else 'malformed'."""
+def status_of(raw: Column, text: Column, parsed: Column) -> Column:
+    """'empty', 'ok' or 'malformed' from the raw value, its trimmed text and its parsed date."""
     return (
-        F.when(col.isNull() | (trimmed(col) == ""), F.lit("empty"))
-        .when(parse_day_first(col).isNotNull(), F.lit("ok"))
+        F.when(raw.isNull() | (text == ""), F.lit("empty"))
+        .when(parsed.isNotNull(), F.lit("ok"))
         .otherwise(F.lit("malformed"))
     )
 
 
+def date_status(col: Column) -> Column:
+    """'empty' for null or blank text, 'ok' for a real day-first date, else 'malformed'."""
+    return status_of(col, trimmed(col), parse_day_first(col))
+
+
 def season_start_year(match_date: Column, start_month: int = 8) -> Column:
     """Year in which the season holding ``match_date`` started (seasons start on 1 August)."""
     return (F.year(match_date) - F.when(F.month(match_date) < start_month, 1).otherwise(0)).cast("int")

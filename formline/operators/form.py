@@ -118,11 +118,13 @@ def _side(is_home: int, col: str) -> F.Column:
 
 
 def form_by_match(form_rows: DataFrame) -> DataFrame:
-    """One row per match with both sides' form, rebuilt from its team rows."""
-    return form_rows.groupBy(*MATCH_KEY).agg(
-        F.any_value("div").alias("div"),
-        F.any_value("match_date").alias("match_date"),
-        F.any_value("result").alias("result"),
+    """One row per match with both sides' form, rebuilt from its team rows.
+
+    ``div``, ``match_date`` and ``result`` are fixed by the match key, so they
+    join the grouping keys: every aggregate buffer is then a number and the
+    regroup runs as a hash aggregate.
+    """
+    return form_rows.groupBy(*MATCH_KEY, "div", "match_date", "result").agg(
         F.coalesce(_side(1, "goals_for"), _side(0, "goals_against")).alias("home_goals"),
         F.coalesce(_side(1, "goals_against"), _side(0, "goals_for")).alias("away_goals"),
         _side(1, "points_last_5").alias("home_points_last_5"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.config import REQUIRED_HEADER_COLUMNS
-from formline.functions.dates import date_status, parse_day_first
+from formline.functions.dates import parse_trimmed_day_first, status_of, trimmed
 from formline.functions.football import is_known_result, result_from_score, season_of_file
 from formline.operators.joins import lookup_join
 
@@ -82,14 +82,15 @@ def classify_lines(feed: DataFrame, season_files: DataFrame, required=REQUIRED_H
     deliveries = header_check(season_files.select("delivery_id", "file_name", "header_columns"), required).select(
         "delivery_id", F.col("accepted").alias("header_ok")
     )
-    lines = lookup_join(feed, deliveries, "delivery_id", "left")
-    status = date_status(F.col("date_raw"))
-    return lines.withColumn("match_date", parse_day_first(F.col("date_raw"))).withColumn(
+    lines = lookup_join(feed, deliveries, "delivery_id", "left").withColumn("_date_text", trimmed(F.col("date_raw")))
+    lines = lines.withColumn("match_date", parse_trimmed_day_first(F.col("_date_text")))
+    status = status_of(F.col("date_raw"), F.col("_date_text"), F.col("match_date"))
+    return lines.withColumn(
         "reject_reason",
         F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("missing_column")).when(
             status == "malformed", F.lit("bad_date")
         ),
-    ).drop("header_ok")
+    ).drop("header_ok", "_date_text")
 
 
 def accepted_lines(classified: DataFrame) -> DataFrame:
@@ -109,19 +110,26 @@ def quarantine(classified: DataFrame) -> DataFrame:
 _VERSION_FIELDS = ("div", "match_date", "home_goals", "away_goals", "result", "loaded_at", "line_no")
 
 
-def latest_versions(accepted: DataFrame) -> DataFrame:
+def latest_versions(lines: DataFrame) -> DataFrame:
     """Per match identity, the accepted line with the greatest (loaded_at, line_no).
 
-    Also carries ``first_scored_at``, the earliest load of a line with both
-    scores, for measuring how late results arrive.
-
     Identity names compare exactly and null names equal each other (SQL
     grouping semantics).  Identical repeated lines tie and give the same row.
+    Also carries ``first_scored_at``, the earliest load of an accepted line
+    with both scores, for measuring how late results arrive.
+
+    ``lines`` may be classified lines: rejected ones get a null ordering,
+    which ``max_by`` skips.  Folding acceptance into the aggregate, rather
+    than filtering first, keeps the date parsing from being inlined into a
+    pushed-down filter and evaluated twice.
     """
-    v = F.max_by(F.struct(*_VERSION_FIELDS), F.struct("loaded_at", "line_no"))
-    scored = F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    ok = F.col("reject_reason").isNull() if "reject_reason" in lines.columns else F.lit(True)
+    order = F.when(ok, F.struct("loaded_at", "line_no"))
+    v = F.max_by(F.struct(*_VERSION_FIELDS), order)
+    scored = ok & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
     first_scored = F.min(F.when(scored, F.col("loaded_at")))
-    return accepted.groupBy(*MATCH_KEY).agg(v.alias("v"), first_scored.alias("first_scored_at")).select(
+    agg = lines.groupBy(*MATCH_KEY).agg(v.alias("v"), first_scored.alias("first_scored_at"))
+    return agg.filter(F.col("v").isNotNull()).select(
         *MATCH_KEY, *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS], "first_scored_at"
     )
 
@@ -148,7 +156,7 @@ def match_table_from_versions(versions: DataFrame) -> DataFrame:
 def build_match_table(feed: DataFrame, season_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return ``(match_table, quarantine)`` from feed lines and deliveries."""
     classified = classify_lines(feed, season_files)
-    table = match_table_from_versions(latest_versions(accepted_lines(classified)))
+    table = match_table_from_versions(latest_versions(classified))
     return table, quarantine(classified)
 
 

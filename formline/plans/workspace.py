@@ -43,7 +43,7 @@ class Workspace:
     # -- inputs ---------------------------------------------------------------
     @cached_property
     def feed(self) -> DataFrame:
-        return tables.match_feed(self.spark, self.data_dir)
+        return tables.spread(tables.match_feed(self.spark, self.data_dir))
 
     @cached_property
     def season_files(self) -> DataFrame:
@@ -64,7 +64,7 @@ class Workspace:
     @cached_property
     def versions(self) -> DataFrame:
         """Latest accepted version of every match identity, finished or not (published)."""
-        return self.store.publish_and_read(matches.latest_versions(self.accepted), "match_versions")
+        return self.store.publish_and_read(matches.latest_versions(self.classified), "match_versions")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -72,14 +72,16 @@ class Workspace:
 
     @cached_property
     def match_table(self) -> DataFrame:
-        """The current match table (published), with the build's counts in :attr:`report`."""
-        table = self.store.publish_and_read(matches.match_table_from_versions(self.versions), "match_table")
-        q = self.quarantine
+        """The current match table (published)."""
+        return self.store.publish_and_read(matches.match_table_from_versions(self.versions), "match_table")
+
+    def match_table_report(self) -> dict[str, int]:
+        """Lines read, lines rejected and matches kept (three small jobs, run on request)."""
         self.report.update(
-            lines_read=self.feed.count(), lines_rejected=q.count(), matches_kept=table.count()
+            lines_read=self.feed.count(), lines_rejected=self.quarantine.count(), matches_kept=self.match_table.count()
         )
         log.info("match table: %s", self.report)
-        return table
+        return self.report
 
     # -- features -------------------------------------------------------------
     @cached_property
@@ -88,17 +90,20 @@ class Workspace:
 
     @cached_property
     def feature_table(self) -> DataFrame:
-        """The feature table (published), with its counts in :attr:`report`."""
-        ft = self.store.publish_and_read(self.form.features, "feature_table")
+        """The feature table (published)."""
+        return self.store.publish_and_read(self.form.features, "feature_table")
+
+    def feature_table_report(self) -> dict[str, int]:
+        """Publishes the excluded date collisions and counts matches, usable and dropped matches."""
         collisions = self.store.publish_and_read(self.form.collisions, "date_collisions")
-        usable = ft.count()
+        usable = self.feature_table.count()
         total = self.match_table.count()
         self.report.update(
             feature_matches=total, usable_matches=usable, dropped_matches=total - usable,
             collision_keys=collisions.count(),
         )
         log.info("feature table: %s", self.report)
-        return ft
+        return self.report
 
     @cached_property
     def labelled(self) -> DataFrame:

@@ -57,3 +57,14 @@ def countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixture_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fixture_requests")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large feed arrives in many files and row groups and is already split
+    finely; a small one packed into a couple of row groups would otherwise
+    run its parsing and partial aggregation on only a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -70,7 +70,7 @@ def start(
     rejected = classified.filter(F.col("reject_reason").isNotNull()).select(
         "delivery_id", "line_no", "source_file", "date_raw", F.col("reject_reason").alias("reason")
     )
-    versions = matches.latest_versions(matches.accepted_lines(classified))
+    versions = matches.latest_versions(classified)
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +116,12 @@ class Workspace:
     # -- models ---------------------------------------------------------------
     @cached_property
     def train(self) -> DataFrame:
-        return self.labelled.filter(F.col("split") == "train")
+        """Training rows, persisted: the scaler, the summary and every solver pass read them.
+
+        Memory-and-disk persistence only saves recomputation; a lost block is
+        rebuilt from the stored feature table, so it is not a lineage cut.
+        """
+        return self.labelled.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def test(self) -> DataFrame:

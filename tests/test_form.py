@@ -103,3 +103,13 @@ def test_form_as_of(spark):
     assert x["home_points_last_5"] == 3 + 1 + 3 + 0 + 3
     early = {r["team"]: r for r in form.form_as_of(rows, dt.date(2023, 6, 1)).collect()}
     assert early["X"]["points_last_5"] is None
+
+
+def test_division_pairs_are_exact_when_salted(spark):
+    from formline.operators.fixtures import division_pairs
+
+    teams = [("D1", f"T{i}") for i in range(10)] + [("D2", "A"), ("D2", "B"), ("D3", "solo")]
+    df = spark.createDataFrame(teams, "div string, team string")
+    got = sorted(tuple(r) for r in division_pairs(df, bucket_teams=3).select("div", "home_team", "away_team").collect())
+    expected = sorted((d, h, a) for d, h in teams for d2, a in teams if d == d2 and h != a)
+    assert got == expected

@@ -7,10 +7,11 @@ Plan shape (one scan of the match table):
 2. ``date_collisions`` counts rows per (team, date); a partial aggregate.
    Matches in which a side plays twice that day are set aside, because their
    order would be ambiguous.
-3. ``rolling_form`` shuffles team rows once by ``team``; both window specs
-   (any venue, and same venue) reuse that partitioning, so the plan has one
-   exchange, two sorts and two window nodes.  Frames are the five previous
-   rows, and a sum counts only when all five rows exist and are non-null.
+3. ``rolling_form`` partitions team rows by (team, month) -- at most 31
+   rows per partition, since a team plays at most once a day -- and brings
+   each month the team's five previous rows as a halo; both window specs
+   share one exchange.  Frames are the five previous rows, and a sum counts
+   only when all five rows exist and are non-null.
 4. ``form_by_match`` regroups the two sides of each match (one more
    exchange, by match key) with conditional aggregates instead of two
    self-joins.
@@ -94,11 +95,88 @@ def _last_n(x: str, w, n: int) -> F.Column:
     return F.when(F.count(x).over(w) == n, F.sum(x).over(w))
 
 
+_HALO_FIELDS = ("match_date", "is_home", "points", "goals_for", "goals_against")
+
+
+def _month(date_col: F.Column) -> F.Column:
+    return (F.year(date_col) * 12 + F.month(date_col)).cast("int")
+
+
+def _latest_first(tails: F.Column, n: int) -> F.Column:
+    """The ``n`` latest records of a window's collected arrays of records."""
+    return F.slice(F.sort_array(F.flatten(tails), asc=False), 1, n)
+
+
 def rolling_form(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
     """Each team row with its form over the previous ``n`` rows, and over the previous ``n`` at its venue.
 
     Requires at most one row per (team, match_date), which the collision rule
     guarantees; the current match never counts.
+
+    The windows are partitioned by (team, calendar month), so no partition
+    holds more than 31 rows however much of the feed one team accounts for.
+    Each month carries a halo: the team's ``n`` latest rows before the month,
+    overall and at each venue.  Every earlier month with a row holds at least
+    one, so the halo lies within the previous ``n`` such months and is taken
+    from a small per-(team, month) table of each month's last ``n`` rows.
+    Halo rows join the month's rows only inside the windows and never reach
+    the output.
+    """
+    r = rows.withColumn("_b", _month(F.col("match_date")))
+    rec = F.struct(*_HALO_FIELDS)
+
+    # Last n rows of each (team, month), overall and per venue.
+    narrow = r.select("team", "_b", *_HALO_FIELDS).repartition("team", "_b")
+    latest = Window.partitionBy("team", "_b").orderBy(F.col("match_date").desc())
+    latest_venue = Window.partitionBy("team", "_b", "is_home").orderBy(F.col("match_date").desc())
+    tails = narrow.select(
+        "*", F.row_number().over(latest).alias("_r"), F.row_number().over(latest_venue).alias("_rv")
+    ).filter((F.col("_r") <= n) | (F.col("_rv") <= n))
+    month_tail = tails.groupBy("team", "_b").agg(F.collect_list(F.when(F.col("_r") <= n, rec)).alias("tail"))
+    venue_tail = tails.groupBy("team", "is_home", "_b").agg(
+        F.collect_list(F.when(F.col("_rv") <= n, rec)).alias("tail")
+    )
+
+    # Halo of each month from the previous n months that have rows (one row per team-month).
+    prev = Window.partitionBy("team").orderBy("_b").rowsBetween(-n, -1)
+    prev_venue = Window.partitionBy("team", "is_home").orderBy("_b").rowsBetween(-n, -1)
+    halo_all = (
+        month_tail.select("team", "_b", _latest_first(F.collect_list("tail").over(prev), n).alias("halo"))
+        .select("team", "_b", F.explode("halo").alias("h"))
+        .select("team", "_b", "h.*", F.lit("all").alias("_kind"))
+    )
+    halo_venue = (
+        venue_tail.select("team", "_b", _latest_first(F.collect_list("tail").over(prev_venue), n).alias("halo"))
+        .select("team", "_b", F.explode("halo").alias("h"))
+        .select("team", "_b", "h.*", F.lit("venue").alias("_kind"))
+    )
+
+    both = (
+        r.withColumn("_kind", F.lit("own"))
+        .unionByName(halo_all, allowMissingColumns=True)
+        .unionByName(halo_venue, allowMissingColumns=True)
+        .repartition("team", "_b")
+        .withColumns({"_in_all": F.col("_kind") != "venue", "_in_venue": F.col("_kind") != "all"})
+    )
+    overall = Window.partitionBy("team", "_b", "_in_all").orderBy("match_date").rowsBetween(-n, -1)
+    venue = Window.partitionBy("team", "_b", "is_home", "_in_venue").orderBy("match_date").rowsBetween(-n, -1)
+    out = both.select(
+        "*",
+        _last_n("points", overall, n).alias("points_last_5"),
+        _last_n("goals_for", overall, n).alias("goals_for_last_5"),
+        _last_n("goals_against", overall, n).alias("goals_against_last_5"),
+        _last_n("points", venue, n).alias("venue_points_last_5"),
+        F.count(F.lit(1)).over(overall).alias("prior_rows"),
+        F.count(F.lit(1)).over(venue).alias("prior_venue_rows"),
+    )
+    return out.filter(F.col("_kind") == "own").drop("_b", "_kind", "_in_all", "_in_venue")
+
+
+def rolling_form_by_team(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
+    """The same form with plain per-team windows: a whole team history per partition.
+
+    Simple and exact; kept as the reference the month-partitioned version is
+    checked against.
     """
     overall = Window.partitionBy("team").orderBy("match_date").rowsBetween(-n, -1)
     venue = Window.partitionBy("team", "is_home").orderBy("match_date").rowsBetween(-n, -1)

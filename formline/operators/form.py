@@ -296,33 +296,40 @@ def latest_venue_snapshots(features: DataFrame) -> DataFrame:
 
 
 def form_as_of(rows: DataFrame, as_of, n: int = FORM_WINDOW) -> DataFrame:
-    """Every team's current form from its latest ``n`` rows (overall, home, away) before ``as_of``."""
-    before = rows.filter(F.col("match_date") < F.lit(as_of))
-    latest = Window.partitionBy("team").orderBy(F.col("match_date").desc())
-    latest_venue = Window.partitionBy("team", "is_home").orderBy(F.col("match_date").desc())
-    ranked = before.select(
-        "team",
-        "match_date",
-        "is_home",
-        "points",
-        "goals_for",
-        "goals_against",
-        F.row_number().over(latest).alias("rn"),
-        F.row_number().over(latest_venue).alias("rn_venue"),
-    ).filter((F.col("rn") <= n) | (F.col("rn_venue") <= n))
-
-    def total(col: str, cond) -> F.Column:
-        x = F.when(cond, F.col(col))
-        return F.when(F.count(x) == n, F.sum(x))
-
-    recent = F.col("rn") <= n
-    home = (F.col("is_home") == 1) & (F.col("rn_venue") <= n)
-    away = (F.col("is_home") == 0) & (F.col("rn_venue") <= n)
-    return ranked.groupBy("team").agg(
+    """Every team's current form from its latest ``n`` rows (overall, home, away) before ``as_of``.
+
+    Rows are first ranked within (team, month) partitions -- at most 31 rows
+    each -- keeping each month's last ``n`` rows overall and per venue; a
+    team's latest ``n`` rows are then picked from that reduced set, whose
+    size per team is bounded by the number of months, not by the feed.
+    """
+    before = rows.filter(F.col("match_date") < F.lit(as_of)).withColumn("_b", _month(F.col("match_date")))
+    narrow = before.select("team", "_b", *_HALO_FIELDS).repartition("team", "_b")
+    latest = Window.partitionBy("team", "_b").orderBy(F.col("match_date").desc())
+    latest_venue = Window.partitionBy("team", "_b", "is_home").orderBy(F.col("match_date").desc())
+    tails = narrow.select(
+        "*", F.row_number().over(latest).alias("_r"), F.row_number().over(latest_venue).alias("_rv")
+    ).filter((F.col("_r") <= n) | (F.col("_rv") <= n))
+    rec = F.struct(*_HALO_FIELDS)
+    per_team = tails.groupBy("team").agg(
         F.max("match_date").alias("last_match"),
-        total("points", recent).alias("points_last_5"),
-        total("goals_for", recent).alias("goals_for_last_5"),
-        total("goals_against", recent).alias("goals_against_last_5"),
-        total("points", home).alias("home_points_last_5"),
-        total("points", away).alias("away_points_last_5"),
+        F.collect_list(F.when(F.col("_r") <= n, rec)).alias("_all"),
+        F.collect_list(F.when((F.col("_rv") <= n) & (F.col("is_home") == 1), rec)).alias("_home"),
+        F.collect_list(F.when((F.col("_rv") <= n) & (F.col("is_home") == 0), rec)).alias("_away"),
+    )
+
+    def total(arr: str, field: str) -> F.Column:
+        top = F.slice(F.sort_array(F.col(arr), asc=False), 1, n)
+        values = F.transform(top, lambda x: x[field])
+        complete = F.size(F.filter(values, lambda v: v.isNotNull())) == n
+        return F.when(complete, F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v))
+
+    return per_team.select(
+        "team",
+        "last_match",
+        total("_all", "points").alias("points_last_5"),
+        total("_all", "goals_for").alias("goals_for_last_5"),
+        total("_all", "goals_against").alias("goals_against_last_5"),
+        total("_home", "points").alias("home_points_last_5"),
+        total("_away", "points").alias("away_points_last_5"),
     )

@@ -73,8 +73,12 @@ class Workspace:
 
     @cached_property
     def match_table(self) -> DataFrame:
-        """The current match table (published)."""
-        return self.store.publish_and_read(matches.match_table_from_versions(self.versions), "match_table")
+        """The current match table: the finished rows of the stored versions table."""
+        return matches.match_table_from_versions(self.versions)
+
+    def publish_match_table(self) -> DataFrame:
+        """Write the match table as its own snapshot and return the stored copy."""
+        return self.store.publish_and_read(self.match_table, "match_table")
 
     def match_table_report(self) -> dict[str, int]:
         """Lines read, lines rejected and matches kept (three small jobs, run on request)."""

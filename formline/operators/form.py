@@ -7,11 +7,13 @@ Plan shape (one scan of the match table):
 2. ``date_collisions`` counts rows per (team, date); a partial aggregate.
    Matches in which a side plays twice that day are set aside, because their
    order would be ambiguous.
-3. ``rolling_form`` partitions team rows by (team, month) -- at most 31
-   rows per partition, since a team plays at most once a day -- and brings
-   each month the team's five previous rows as a halo; both window specs
-   share one exchange.  Frames are the five previous rows, and a sum counts
-   only when all five rows exist and are non-null.
+3. ``rolling_form`` shuffles team rows once by ``team``; both window specs
+   (any venue, and same venue) reuse that partitioning.  A team with a very
+   long history is instead partitioned by (team, month) -- at most 31 rows
+   per partition, since a team plays at most once a day -- with the team's
+   five previous rows brought to each month as a halo.  Frames are the five
+   previous rows, and a sum counts only when all five rows exist and are
+   non-null.
 4. ``form_by_match`` regroups the two sides of each match (one more
    exchange, by match key) with conditional aggregates instead of two
    self-joins.
@@ -107,12 +109,44 @@ def _latest_first(tails: F.Column, n: int) -> F.Column:
     return F.slice(F.sort_array(F.flatten(tails), asc=False), 1, n)
 
 
-def rolling_form(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
+# A team with more rows than this has its history split by month rather
+# than held in one window partition.
+HOT_TEAM_ROWS = 100_000
+
+# Most hot teams listed by name (and broadcast); beyond this every team is
+# split by month, so the list stays small whatever the data.
+MAX_HOT_TEAMS = 10_000
+
+
+def rolling_form(rows: DataFrame, n: int = FORM_WINDOW, hot_team_rows: int = HOT_TEAM_ROWS) -> DataFrame:
     """Each team row with its form over the previous ``n`` rows, and over the previous ``n`` at its venue.
 
     Requires at most one row per (team, match_date), which the collision rule
     guarantees; the current match never counts.
 
+    Most teams' histories are short, and one window partition per team is
+    the cheapest plan.  Teams with more than ``hot_team_rows`` rows (found by
+    one partial aggregate; there can be at most rows / hot_team_rows of them)
+    are split by month instead (:func:`rolling_form_by_month`), so no single
+    team can overload a task.  Both paths give identical values.
+    """
+    hot = (
+        rows.groupBy("team").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_team_rows).select("team")
+    )
+    hot_teams = [r["team"] for r in hot.limit(MAX_HOT_TEAMS + 1).collect()]
+    if not hot_teams:
+        return rolling_form_by_team(rows, n)
+    if len(hot_teams) > MAX_HOT_TEAMS:
+        return rolling_form_by_month(rows, n)
+    hot_df = rows.sparkSession.createDataFrame([(t,) for t in hot_teams], "team string")
+    hot_rows = rows.join(F.broadcast(hot_df), "team", "left_semi").select(*rows.columns)
+    cold_rows = rows.join(F.broadcast(hot_df), "team", "left_anti").select(*rows.columns)
+    return rolling_form_by_team(cold_rows, n).unionByName(rolling_form_by_month(hot_rows, n))
+
+
+def rolling_form_by_month(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
+    """Rolling form with windows partitioned by (team, calendar month).
+
     The windows are partitioned by (team, calendar month), so no partition
     holds more than 31 rows however much of the feed one team accounts for.
     Each month carries a halo: the team's ``n`` latest rows before the month,
@@ -173,10 +207,10 @@ def rolling_form(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
 
 
 def rolling_form_by_team(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
-    """The same form with plain per-team windows: a whole team history per partition.
+    """Rolling form with one window partition per team (a whole team history per partition).
 
-    Simple and exact; kept as the reference the month-partitioned version is
-    checked against.
+    One exchange by team serves both window specs, because partitioning by
+    team also satisfies (team, is_home).
     """
     overall = Window.partitionBy("team").orderBy("match_date").rowsBetween(-n, -1)
     venue = Window.partitionBy("team", "is_home").orderBy("match_date").rowsBetween(-n, -1)

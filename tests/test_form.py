@@ -122,10 +122,12 @@ def test_month_partitioned_form_equals_per_team_windows(spark, data_root):
     d = f"{data_root}/odd"
     table, _ = matches.build_match_table(tables.match_feed(spark, d), tables.season_files(spark, d))
     rows = form.FormBuild(table).team_rows
-    a = form.rolling_form(rows)
-    b = form.rolling_form_by_team(rows)
-    assert a.columns == b.columns
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    b = sorted(map(repr, form.rolling_form_by_team(rows).collect()))
+    assert sorted(map(repr, form.rolling_form_by_month(rows).collect())) == b
+    # A low threshold sends the longer histories through the month path and the rest through team windows.
+    mixed = form.rolling_form(rows, hot_team_rows=60)
+    assert mixed.columns == form.rolling_form_by_team(rows).columns
+    assert sorted(map(repr, mixed.collect())) == b
 
 
 def test_month_halo_reaches_back_over_gaps(spark):
@@ -135,6 +137,6 @@ def test_month_halo_reaches_back_over_gaps(spark):
             ("2023-10-01", "X", "Y", 1, 1, "D"), ("2024-02-01", "Y", "X", 0, 0, "D"), ("2024-02-03", "X", "Z", 5, 0, "H"),
             ("2024-06-30", "Z", "X", 1, 2, "A"), ("2024-07-01", "X", "Y", 2, 1, "H"), ("2024-12-31", "Y", "X", 3, 3, "D")]
     rows = form.team_rows(match_table(spark, hist))
-    a = form.rolling_form(rows)
+    a = form.rolling_form_by_month(rows)
     b = form.rolling_form_by_team(rows)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))

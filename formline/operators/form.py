@@ -130,13 +130,10 @@ def rolling_form(rows: DataFrame, n: int = FORM_WINDOW, hot_team_rows: int = HOT
     are split by month instead (:func:`rolling_form_by_month`), so no single
     team can overload a task.  Both paths give identical values.
     """
-    hot = (
-        rows.groupBy("team").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_team_rows).select("team")
-    )
-    hot_teams = [r["team"] for r in hot.limit(MAX_HOT_TEAMS + 1).collect()]
-    if not hot_teams:
+    hot_teams = _hot_teams(rows, hot_team_rows)
+    if hot_teams == []:
         return rolling_form_by_team(rows, n)
-    if len(hot_teams) > MAX_HOT_TEAMS:
+    if hot_teams is None:
         return rolling_form_by_month(rows, n)
     hot_df = rows.sparkSession.createDataFrame([(t,) for t in hot_teams], "team string")
     hot_rows = rows.join(F.broadcast(hot_df), "team", "left_semi").select(*rows.columns)
@@ -329,11 +326,57 @@ def latest_venue_snapshots(features: DataFrame) -> DataFrame:
     )
 
 
-def form_as_of(rows: DataFrame, as_of, n: int = FORM_WINDOW) -> DataFrame:
+def _hot_teams(rows: DataFrame, hot_team_rows: int) -> list[str] | None:
+    """Names of teams with more than ``hot_team_rows`` rows; None when there are too many to list."""
+    hot = rows.groupBy("team").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_team_rows)
+    names = [r["team"] for r in hot.select("team").limit(MAX_HOT_TEAMS + 1).collect()]
+    return None if len(names) > MAX_HOT_TEAMS else names
+
+
+def form_as_of(rows: DataFrame, as_of, n: int = FORM_WINDOW, hot_team_rows: int = HOT_TEAM_ROWS) -> DataFrame:
     """Every team's current form from its latest ``n`` rows (overall, home, away) before ``as_of``.
 
-    Rows are first ranked within (team, month) partitions -- at most 31 rows
-    each -- keeping each month's last ``n`` rows overall and per venue; a
+    Teams are ranked in one window partition each, unless some team has
+    more than ``hot_team_rows`` rows; then rankings run within (team, month)
+    partitions (:func:`form_as_of_by_month`).
+    """
+    before = rows.filter(F.col("match_date") < F.lit(as_of))
+    hot = _hot_teams(before, hot_team_rows)
+    if hot == []:
+        return _form_as_of_by_team(before, n)
+    return form_as_of_by_month(before, as_of, n)
+
+
+def _form_as_of_by_team(before: DataFrame, n: int) -> DataFrame:
+    latest = Window.partitionBy("team").orderBy(F.col("match_date").desc())
+    latest_venue = Window.partitionBy("team", "is_home").orderBy(F.col("match_date").desc())
+    ranked = before.select(
+        "team", "match_date", "is_home", "points", "goals_for", "goals_against",
+        F.row_number().over(latest).alias("rn"), F.row_number().over(latest_venue).alias("rn_venue"),
+    ).filter((F.col("rn") <= n) | (F.col("rn_venue") <= n))
+
+    def total(col: str, cond) -> F.Column:
+        x = F.when(cond, F.col(col))
+        return F.when(F.count(x) == n, F.sum(x))
+
+    recent = F.col("rn") <= n
+    home = (F.col("is_home") == 1) & (F.col("rn_venue") <= n)
+    away = (F.col("is_home") == 0) & (F.col("rn_venue") <= n)
+    return ranked.groupBy("team").agg(
+        F.max("match_date").alias("last_match"),
+        total("points", recent).alias("points_last_5"),
+        total("goals_for", recent).alias("goals_for_last_5"),
+        total("goals_against", recent).alias("goals_against_last_5"),
+        total("points", home).alias("home_points_last_5"),
+        total("points", away).alias("away_points_last_5"),
+    )
+
+
+def form_as_of_by_month(rows: DataFrame, as_of, n: int = FORM_WINDOW) -> DataFrame:
+    """Current form with rankings inside (team, month) partitions.
+
+    Rows are first ranked within (team, month) partitions -- at most 31
+    rows each -- keeping each month's last ``n`` rows overall and per venue; a
     team's latest ``n`` rows are then picked from that reduced set, whose
     size per team is bounded by the number of months, not by the feed.
     """

@@ -140,3 +140,10 @@ def test_month_halo_reaches_back_over_gaps(spark):
     a = form.rolling_form_by_month(rows)
     b = form.rolling_form_by_team(rows)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_form_as_of_paths_agree(spark):
+    rows = form.team_rows(match_table(spark, TWO_TEAM_HISTORY))
+    a = form.form_as_of(rows, dt.date(2023, 8, 5))
+    b = form.form_as_of(rows, dt.date(2023, 8, 5), hot_team_rows=0)
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))

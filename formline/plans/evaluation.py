@@ -19,25 +19,25 @@ HELD_OUT_DECISION_COLUMNS = (
 
 def result_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and macro F1 per division and overall (division null)."""
-    held = Workspace(spark, data_dir, "result_metrics").held_out
+    held = Workspace(spark, data_dir, "result_metrics").held_out_results
     return metrics.accuracy_and_f1(held, ["div"], rollup=True)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, with accuracy, macro and weighted rows."""
-    return metrics.classification_report(Workspace(spark, data_dir, "classification_report").held_out)
+    return metrics.classification_report(Workspace(spark, data_dir, "classification_report").held_out_results)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out matches by actual and predicted result, all nine cells."""
-    return metrics.confusion_matrix(Workspace(spark, data_dir, "confusion_matrix").held_out)
+    return metrics.confusion_matrix(Workspace(spark, data_dir, "confusion_matrix").held_out_results)
 
 
 def goal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total-goals error and over/under accuracy, model and baseline, per division and overall."""
     ws = Workspace(spark, data_dir, "goal_metrics")
     over_major = split.majority_over(split.with_goal_labels(ws.train))
-    return ws.held_out.rollup("div").agg(
+    return ws.held_out_goals.rollup("div").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("total_goals") - F.col("exp_total"))).alias("mae"),
         F.avg(F.when(F.col("over_call").cast("int") == F.col("over_2_5"), 1.0).otherwise(0.0)).alias("over_accuracy"),
@@ -90,9 +90,9 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outcome and probability tenth: mean predicted probability against observed frequency."""
-    return metrics.probability_bands(Workspace(spark, data_dir, "probability_calibration").held_out)
+    return metrics.probability_bands(Workspace(spark, data_dir, "probability_calibration").held_out_results)
 
 
 def expected_goals_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per half-goal band of expected total: mean actual total and over 2.5 share."""
-    return metrics.expected_goal_bands(Workspace(spark, data_dir, "expected_goals_calibration").held_out)
+    return metrics.expected_goal_bands(Workspace(spark, data_dir, "expected_goals_calibration").held_out_goals)

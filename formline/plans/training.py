@@ -74,13 +74,13 @@ def majority_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out match scored by the result model."""
     ws = Workspace(spark, data_dir, "result_predictions")
-    return ws.held_out.select(*RESULT_PREDICTION_COLUMNS)
+    return ws.held_out_results.select(*RESULT_PREDICTION_COLUMNS)
 
 
 def goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out match scored by the goal models."""
     ws = Workspace(spark, data_dir, "goal_predictions")
-    return ws.held_out.select(*GOAL_PREDICTION_COLUMNS)
+    return ws.held_out_goals.select(*GOAL_PREDICTION_COLUMNS)
 
 
 def first_held_out(ws: Workspace) -> DataFrame:
@@ -134,7 +134,7 @@ def result_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix and the sample held-out match; returns baseline and model metrics.
     """
     ws = Workspace(spark, data_dir, "result_model_training")
-    held = ws.held_out
+    held = ws.held_out_results
     ws.store.publish(metrics.classification_report(held), "classification_report")
     ws.store.publish(metrics.confusion_matrix(held), "confusion_matrix")
     ws.store.publish(first_held_out(ws), "sample_held_out_match")
@@ -153,7 +153,7 @@ def result_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the goal models end to end from the stored feature table."""
     ws = Workspace(spark, data_dir, "goal_model_training")
-    held = ws.held_out
+    held = ws.held_out_goals
     ws.store.publish(first_held_out(ws), "sample_held_out_match")
     over_major = split.majority_over(split.with_goal_labels(ws.train))
     train_rows = ws.train_summary["n"]
@@ -169,10 +169,10 @@ def goal_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out result predictions of the scaled logistic model, for a quality check against the baseline."""
     ws = Workspace(spark, data_dir, "result_model_quality")
-    return ws.held_out.select(*KEY, "predicted", "p_away", "p_draw", "p_home")
+    return ws.held_out_results.select(*KEY, "predicted", "p_away", "p_draw", "p_home")
 
 
 def goal_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out expected totals of the Poisson goal models, for a check against a constant prediction."""
     ws = Workspace(spark, data_dir, "goal_model_quality")
-    return ws.held_out.select(*KEY, "exp_total")
+    return ws.held_out_goals.select(*KEY, "exp_total")

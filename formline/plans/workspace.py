@@ -180,13 +180,30 @@ class Workspace:
 
         return models.score_goals(self.goal_model, models.score_results(self.result_model, df))
 
+    def _held_out(self, scored_by, name: str) -> DataFrame:
+        from formline.operators.split import with_goal_labels
+
+        scored = scored_by(with_goal_labels(self.test))
+        return self.store.publish_and_read(scored.withColumn("actual", F.col("result")), name)
+
+    @cached_property
+    def held_out_results(self) -> DataFrame:
+        """Test rows scored by the result model only, with goal labels (published)."""
+        from formline.operators import models
+
+        return self._held_out(lambda df: models.score_results(self.result_model, df), "held_out_results")
+
+    @cached_property
+    def held_out_goals(self) -> DataFrame:
+        """Test rows scored by the goal models only, with goal labels (published)."""
+        from formline.operators import models
+
+        return self._held_out(lambda df: models.score_goals(self.goal_model, df), "held_out_goals")
+
     @cached_property
     def held_out(self) -> DataFrame:
         """Test rows scored by both models, with goal labels (published)."""
-        from formline.operators.split import with_goal_labels
-
-        scored = self.score(with_goal_labels(self.test))
-        return self.store.publish_and_read(scored.withColumn("actual", F.col("result")), "held_out_scores")
+        return self._held_out(self.score, "held_out_scores")
 
     # -- fixtures -------------------------------------------------------------
     @cached_property

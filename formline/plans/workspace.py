@@ -120,12 +120,19 @@ class Workspace:
     # -- models ---------------------------------------------------------------
     @cached_property
     def train(self) -> DataFrame:
-        """Training rows, persisted: the scaler, the summary and every solver pass read them.
+        return self.labelled.filter(F.col("split") == "train")
+
+    def _fit(self, fit):
+        """Run ``fit`` on the training rows persisted for the solver's many passes, then release them.
 
         Memory-and-disk persistence only saves recomputation; a lost block is
         rebuilt from the stored feature table, so it is not a lineage cut.
         """
-        return self.labelled.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self.train.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return fit(rows)
+        finally:
+            rows.unpersist()
 
     @cached_property
     def test(self) -> DataFrame:
@@ -150,7 +157,8 @@ class Workspace:
         """Fit the result model (scaling included) and save it; returns the saved path."""
         from formline.operators import models
 
-        model = models.fit_result_model(self.train, self.scaler, self.train_summary["n"])
+        stats, n = self.scaler, self.train_summary["n"]
+        model = self._fit(lambda rows: models.fit_result_model(rows, stats, n))
         return models.save(model, self.store.new_path("result_model"))
 
     @cached_property
@@ -158,8 +166,8 @@ class Workspace:
         """Fit the home and away goal models as one bundle and save it; returns the saved path."""
         from formline.operators import models
 
-        s = self.train_summary
-        model = models.fit_goal_models(self.train, self.scaler, s["mean_home"], s["mean_away"])
+        s, stats = self.train_summary, self.scaler
+        model = self._fit(lambda rows: models.fit_goal_models(rows, stats, s["mean_home"], s["mean_away"]))
         return models.save(model, self.store.new_path("goal_model"))
 
     @cached_property

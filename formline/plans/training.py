@@ -134,6 +134,7 @@ def result_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix and the sample held-out match; returns baseline and model metrics.
     """
     ws = Workspace(spark, data_dir, "result_model_training")
+    ws.fit_models()
     held = ws.held_out_results
     ws.store.publish(metrics.classification_report(held), "classification_report")
     ws.store.publish(metrics.confusion_matrix(held), "confusion_matrix")
@@ -153,6 +154,7 @@ def result_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the goal models end to end from the stored feature table."""
     ws = Workspace(spark, data_dir, "goal_model_training")
+    ws.fit_models()
     held = ws.held_out_goals
     ws.store.publish(first_held_out(ws), "sample_held_out_match")
     over_major = split.majority_over(split.with_goal_labels(ws.train))

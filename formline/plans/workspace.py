@@ -10,6 +10,7 @@ available for inspection.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -182,10 +183,26 @@ class Workspace:
 
         return models.load(self.goal_model_path)
 
+    def fit_models(self) -> None:
+        """Fit the result model and the goal bundle concurrently.
+
+        Each fit is a sequence of small solver jobs that leaves most task
+        slots idle, so submitting both from two driver threads lets Spark
+        interleave their tasks.  Shared inputs are computed first.
+        """
+        if "result_model_path" in self.__dict__ and "goal_model_path" in self.__dict__:
+            return
+        _ = self.scaler, self.train_summary
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(lambda: self.result_model_path), pool.submit(lambda: self.goal_model_path)]
+            for job in jobs:
+                job.result()
+
     def score(self, df: DataFrame) -> DataFrame:
         """Both models applied to rows carrying the eight features."""
         from formline.operators import models
 
+        self.fit_models()
         return models.score_goals(self.goal_model, models.score_results(self.result_model, df))
 
     def _held_out(self, scored_by, name: str) -> DataFrame:

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 
 class Workspace:
+    """The stages of one run over ``data_dir``, computed lazily and published under one run folder."""
+
     def __init__(
         self,
         spark: SparkSession,

@@ -337,3 +337,36 @@ SELECT team, max(match_date) AS last_match,
   CASE WHEN count(points) FILTER (WHERE is_home = 1 AND rv <= 5) = 5 THEN CAST(sum(points) FILTER (WHERE is_home = 1 AND rv <= 5) AS BIGINT) END AS home_points_last_5,
   CASE WHEN count(points) FILTER (WHERE is_home = 0 AND rv <= 5) = 5 THEN CAST(sum(points) FILTER (WHERE is_home = 0 AND rv <= 5) AS BIGINT) END AS away_points_last_5
 FROM before GROUP BY team"""
+
+FEATURE_DROP_REASONS_SQL = "WITH " + _FORM + """, flagged AS (
+  SELECT m.source_file, m.home_team, m.away_team, m.match_date,
+    m.match_date IS NULL AS no_date,
+    (m.home_team IS NULL OR m.away_team IS NULL) AS no_team,
+    EXISTS (SELECT 1 FROM collisions c WHERE c.team = m.home_team AND c.match_date = m.match_date)
+      OR EXISTS (SELECT 1 FROM collisions c WHERE c.team = m.away_team AND c.match_date = m.match_date) AS collides
+  FROM match_table m
+), hist AS (
+  SELECT source_file, home_team, away_team, is_home,
+    count(*) OVER (PARTITION BY team ORDER BY match_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS prior_rows,
+    count(*) OVER (PARTITION BY team, is_home ORDER BY match_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS prior_venue
+  FROM team_rows
+)
+SELECT f.source_file, f.home_team, f.away_team, f.match_date,
+  CASE WHEN f.no_date THEN 'null_date' WHEN f.no_team THEN 'null_team' WHEN f.collides THEN 'collision'
+       WHEN h.prior_rows < 5 OR h.prior_venue < 5 THEN 'home_history'
+       WHEN a.prior_rows < 5 OR a.prior_venue < 5 THEN 'away_history'
+       ELSE 'unknown_result' END AS reason
+FROM flagged f
+LEFT JOIN hist h ON h.is_home = 1 AND h.source_file = f.source_file AND h.home_team = f.home_team AND h.away_team = f.away_team
+LEFT JOIN hist a ON a.is_home = 0 AND a.source_file = f.source_file AND a.home_team = f.home_team AND a.away_team = f.away_team
+WHERE NOT EXISTS (SELECT 1 FROM features x WHERE x.source_file = f.source_file
+                  AND x.home_team = f.home_team AND x.away_team = f.away_team)"""
+
+TEAM_NAME_VARIANTS_SQL = "WITH " + _CLASSIFIED_LINES + """, sides AS (
+  SELECT home_team AS team FROM match_table WHERE home_team IS NOT NULL
+  UNION ALL
+  SELECT away_team FROM match_table WHERE away_team IS NOT NULL AND away_team IS DISTINCT FROM home_team
+), counts AS (SELECT team, count(*) AS matches FROM sides GROUP BY team),
+keyed AS (SELECT lower(trim(nfc_normalize(team))) AS name_key, team, matches FROM counts)
+SELECT name_key, team, matches FROM keyed
+WHERE name_key IN (SELECT name_key FROM keyed GROUP BY name_key HAVING count(*) >= 2)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.llm import decontamination, mixing, near_duplicates, secret_scan, toxicity
+from formline.llm import decontamination, language_model, mixing, near_duplicates, quality, secret_scan, toxicity
 
 # Sources by domain, and the weight of each branch among its siblings; others weigh 1.
 SOURCE_DOMAINS = {"crawl": [f"src{k}" for k in range(10)], "curated": [f"src{k}" for k in range(10, 20)]}
@@ -65,3 +65,17 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents chosen for a training mix as large as the corpus, with the epochs that read each."""
     mixed = mixing.mixture(_table(spark, data_dir, "documents"), mix_levels(), MIX_WEIGHTS)
     return mixed.select("doc_id", "domain", "lang", "source", mixing.token_count(F.col("text")).alias("n_tokens"), "copies")
+
+
+def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a class-based language model learnt on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.text_scores(_table(spark, data_dir, "documents"), held_out)
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, fitted on four fifths of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality.quality_scores(docs.select("doc_id", "text"), quality.fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

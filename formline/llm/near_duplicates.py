@@ -144,7 +144,8 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
         values = lists(shingles.view(np.int64), owner, batch.num_rows, pa.int64())
         return pa.RecordBatch.from_arrays([batch.column("copy_key"), values], names=["copy_key", "shingles"])
 
-    return docs.select("copy_key", "text").mapInArrow(by_slice("text", sets), "copy_key binary, shingles array<bigint>")
+    key_type = docs.schema["copy_key"].dataType.simpleString()
+    return docs.select("copy_key", "text").mapInArrow(by_slice("text", sets), f"copy_key {key_type}, shingles array<bigint>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

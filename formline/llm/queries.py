@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.llm import decontamination, language_model, mixing, near_duplicates, quality, secret_scan, toxicity
+from formline.llm import decontamination, language_model, mixing, near_duplicates, passages, quality, secret_scan, toxicity
 
 # Sources by domain, and the weight of each branch among its siblings; others weigh 1.
 SOURCE_DOMAINS = {"crawl": [f"src{k}" for k in range(10)], "curated": [f"src{k}" for k in range(10, 20)]}
@@ -79,3 +79,8 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = quality.quality_scores(docs.select("doc_id", "text"), quality.fit_quality(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of a passage that repeats across documents, with its class and whether it stays."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))

@@ -29,8 +29,8 @@ SIMILARITY = 0.8
 # 20 bands of 4 coordinates meet at least once for 99.997% of pairs at similarity 0.8.
 BANDS = 20
 BAND_ROWS = 4
-# Least documents of a bucket that its others are compared with.
-HUBS = 3
+# Texts of a bucket that its others are compared with.
+HUBS = 6
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,18 +122,22 @@ def sketches(docs: DataFrame, id_column: str, text_column: str, bands: int = BAN
 def candidate_pairs(sketched: DataFrame, hubs: int = HUBS) -> DataFrame:
     """Distinct pairs ``(a, b)`` of different texts that meet in a band.
 
-    Within a bucket every text meets the ``hubs`` texts of least key, so a
-    bucket of any size gives a number of pairs in proportion to its members.
-    Keys are hashes of the texts and order them alike in every bucket, so a
-    large group of near copies shares few hubs.
+    Within a bucket every text meets the ``hubs`` best connected ones, so a
+    bucket of any size gives a number of pairs in proportion to its members.  A
+    text is as well connected as its buckets are full.  Among copies that
+    were each edited in their own way this picks the original, which all of them
+    resemble more than they resemble each other.
     """
     members = sketched.select("copy_key", F.explode("bands").alias("bucket")).distinct()
-    order = Window.partitionBy("bucket").orderBy("copy_key")
-    least = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
-    least = least.select("bucket", F.col("copy_key").alias("a"))
-    return (
-        members.withColumnRenamed("copy_key", "b").join(least, "bucket").where("a < b").select("a", "b").distinct()
-    )
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(members.join(crowded, "bucket"), "bucket-members")
+    reach = members.groupBy("copy_key").agg(F.sum("size").alias("reach"))
+    members = members.join(reach, "copy_key")
+    order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "copy_key")
+    best = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
+    best = best.select("bucket", F.col("copy_key").alias("hub"))
+    met = members.select("bucket", "copy_key").join(best, "bucket").where("copy_key != hub")
+    return met.select(F.least("copy_key", "hub").alias("a"), F.greatest("copy_key", "hub").alias("b")).distinct()
 
 
 def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -180,19 +184,22 @@ def duplicate_groups(
     sketched = written(sketches(docs, id_column, text_column), "sketches")
     pairs = written(candidate_pairs(sketched), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("copy_key")).distinct()
-    holders = sketched.groupBy("copy_key").agg(F.min("id").alias("id")).join(needed, "copy_key")
+    firsts = written(sketched.groupBy("copy_key").agg(F.min("id").alias("first")), "texts")
+    holders = firsts.join(needed, "copy_key")
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    texts = texts.join(holders, texts["id"].eqNullSafe(holders["id"])).select("copy_key", "text")
+    texts = texts.join(holders, F.col("id").eqNullSafe(F.col("first"))).select("copy_key", "text")
     texts = texts.where(F.unhex(F.md5("text")) == F.col("copy_key"))
     sets = written(shingle_sets(texts).dropDuplicates(["copy_key"]), "shingles")
     links = written(similar_pairs(pairs, sets, similarity), "similar")
     classes = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     classes = written(classes.join(degree, "node"), "classes")
-    member = sketched.select("id", "copy_key").join(classes, F.col("copy_key") == F.col("node"), "left")
-    member = member.select("id", F.coalesce("component", "copy_key").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
-    least = member.groupBy("class").agg(F.min("id").alias("group_id"))
-    return member.join(least, "class").select(
+    # Groups are settled between texts, so the rows of a text with many copies meet them in one join.
+    groups = firsts.join(classes, F.col("copy_key") == F.col("node"), "left")
+    groups = groups.select("copy_key", "first", F.coalesce("component", "copy_key").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
+    least = groups.groupBy("class").agg(F.min("first").alias("group_id"))
+    groups = written(groups.join(least, "class").select("copy_key", "group_id", "links"), "groups")
+    return sketched.select("id", "copy_key").join(groups, "copy_key").select(
         F.col("id").alias(id_column),
         "group_id",
         F.col("links").cast("bigint").alias("links"),

@@ -111,7 +111,8 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
             joint[old] -= out
             joint[:, old] -= into
             joint[old, old] -= twice
-            base, rows, columns = xlogx(joint), joint.sum(1), joint.sum(0)
+            # The item's neighbours keep their tokens wherever it goes.
+            base, rows, columns = xlogx(joint), joint.sum(1) + into, joint.sum(0) + out
             gain = (xlogx(joint + out) - base).sum(1) + (xlogx(joint.T + into) - base.T).sum(1)
             own = np.diag(joint)
             gain += xlogx(own + out + into + twice) - xlogx(own + out) - xlogx(own + into) + xlogx(own)

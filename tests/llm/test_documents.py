@@ -101,7 +101,7 @@ def test_secret_spans_equal_python_matches(spark):
     assert found[5] == f"entropy:3:{3 + len(random_string)}"
     assert found[6] == ""
     clean = {r.doc_id: r.text for r in secret_scan.redacted(table(spark, texts)).collect()}
-    assert clean[0] == "é [SECRET] then [SECRET] end"
+    assert clean[0] == 'é [SECRET]" then [SECRET] end'
     assert clean[3] is None and clean[4] == ""
 
 

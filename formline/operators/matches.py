@@ -232,12 +232,6 @@ def delivery_reconciliation(feed: DataFrame, season_files: DataFrame) -> DataFra
     )
 
 
-def stage_counts(match_table: DataFrame) -> dict:
-    """Counts for the job report (one small aggregate)."""
-    row = match_table.agg(F.count(F.lit(1)).alias("matches")).first()
-    return {"matches": row["matches"]}
-
-
 def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Latest version per match identity over two versions tables (idempotent: merging twice changes nothing)."""
     cols = (*MATCH_KEY, *_VERSION_FIELDS, "first_scored_at")

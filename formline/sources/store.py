@@ -86,9 +86,6 @@ class TableStore:
         vs = self.versions(name)
         return f"{self.table_dir(name)}/{vs[-1]}" if vs else None
 
-    def has(self, name: str) -> bool:
-        return self.current_path(name) is not None
-
     def publish(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the newest snapshot of ``name`` and return its path."""
         path = f"{self.table_dir(name)}/{new_version_id()}"

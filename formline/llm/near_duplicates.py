@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 # 20 bands of 4 coordinates meet at least once for 99.997% of pairs at similarity 0.8.
 BANDS = 20
 BAND_ROWS = 4
-# Texts of a bucket that its others are compared with.
+# Texts of a bucket that its others are compared with first.
 HUBS = 6
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -119,18 +119,22 @@ def sketches(docs: DataFrame, id_column: str, text_column: str, bands: int = BAN
     return rows_in.mapInArrow(by_slice("text", sketch), f"id {id_type}, copy_key binary, bands array<bigint>")
 
 
-def candidate_pairs(sketched: DataFrame, hubs: int = HUBS) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of different texts that meet in a band.
+def bucket_members(sketched: DataFrame) -> DataFrame:
+    """``(copy_key, bucket, size)`` of the buckets that hold several different texts."""
+    members = sketched.select("copy_key", F.explode("bands").alias("bucket")).distinct()
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return written(members.join(crowded, "bucket").select("copy_key", "bucket", "size"), "bucket-members")
+
+
+def candidate_pairs(members: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of a bucket's texts with its best connected ones.
 
     Within a bucket every text meets the ``hubs`` best connected ones, so a
     bucket of any size gives a number of pairs in proportion to its members.  A
     text is as well connected as its buckets are full.  Among copies that
     were each edited in their own way this picks the original, which all of them
-    resemble more than they resemble each other.
+    resemble more than they resemble each other.  :func:`unsettled_pairs` finds the rest.
     """
-    members = sketched.select("copy_key", F.explode("bands").alias("bucket")).distinct()
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(members.join(crowded, "bucket"), "bucket-members")
     reach = members.groupBy("copy_key").agg(F.sum("size").alias("reach"))
     members = members.join(reach, "copy_key")
     order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "copy_key")
@@ -140,6 +144,39 @@ def candidate_pairs(sketched: DataFrame, hubs: int = HUBS) -> DataFrame:
     return met.select(F.least("copy_key", "hub").alias("a"), F.greatest("copy_key", "hub").alias("b")).distinct()
 
 
+def unsettled_pairs(members: DataFrame, classes: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that only meet in large buckets and are not in one class yet.
+
+    Texts of one class need no further comparison.  The others must share two
+    of the large buckets, as similar texts do: a bucket that a common phrase has
+    filled falls apart into small ones.
+    """
+    large = members.where(F.col("size") > hubs + 1).join(classes, F.col("copy_key") == F.col("node"), "left")
+    large = large.select("copy_key", "bucket", F.coalesce("component", "copy_key").alias("class"))
+    mixed_buckets = large.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
+    texts = large.join(mixed_buckets, "bucket", "left_semi").groupBy("copy_key", "class")
+    texts = texts.agg(F.array_sort(F.collect_list("bucket")).alias("buckets"))
+    two = F.expr("flatten(transform(buckets, (x, i) -> transform(slice(buckets, i + 2, size(buckets)), y -> xxhash64(x, y))))")
+    texts = texts.select("copy_key", "class", F.explode(two).alias("meeting"))
+    spread = texts.groupBy("meeting").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
+    texts = written(texts.join(spread, "meeting", "left_semi"), "unsettled")
+    a = texts.select("meeting", F.col("copy_key").alias("a"), F.col("class").alias("x"))
+    b = texts.select("meeting", F.col("copy_key").alias("b"), F.col("class").alias("y"))
+    return a.join(b, "meeting").where("a < b and x != y").select("a", "b").distinct()
+
+
+def text_classes(members: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(node, component, links)`` of every text similar to another one of its buckets."""
+    links = written(similar_pairs(pairs, sets, similarity), "similar")
+    classes = connected_components(links)
+    more = written(similar_pairs(unsettled_pairs(members, classes), sets, similarity), "similar")
+    if not more.isEmpty():
+        links = links.union(more).distinct()
+        classes = connected_components(links)
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    return written(classes.join(degree, "node"), "classes")
+
+
 def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """``(copy_key, shingles)`` of ``(copy_key, text)`` rows."""
 
@@ -182,7 +219,8 @@ def duplicate_groups(
     ``docs`` are ignored.
     """
     sketched = written(sketches(docs, id_column, text_column), "sketches")
-    pairs = written(candidate_pairs(sketched), "pairs")
+    members = bucket_members(sketched)
+    pairs = written(candidate_pairs(members), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("copy_key")).distinct()
     firsts = written(sketched.groupBy("copy_key").agg(F.min("id").alias("first")), "texts")
     holders = firsts.join(needed, "copy_key")
@@ -190,10 +228,7 @@ def duplicate_groups(
     texts = texts.join(holders, F.col("id").eqNullSafe(F.col("first"))).select("copy_key", "text")
     texts = texts.where(F.unhex(F.md5("text")) == F.col("copy_key"))
     sets = written(shingle_sets(texts).dropDuplicates(["copy_key"]), "shingles")
-    links = written(similar_pairs(pairs, sets, similarity), "similar")
-    classes = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    classes = written(classes.join(degree, "node"), "classes")
+    classes = text_classes(members, pairs, sets, similarity)
     # Groups are settled between texts, so the rows of a text with many copies meet them in one join.
     groups = firsts.join(classes, F.col("copy_key") == F.col("node"), "left")
     groups = groups.select("copy_key", "first", F.coalesce("component", "copy_key").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))

@@ -4,6 +4,11 @@ A paragraph is a line of text.  Equal paragraphs share a key; different ones are
 compared if their MinHash signatures agree in a band, and linked if their
 five-word shingles are similar enough.  Linked paragraphs form classes, of
 which one occurrence stays.
+
+A passage can also start or end inside a paragraph, or be wrapped into other
+lines.  Such runs of equal words are found by anchors: from every 50 words in a row at
+least one run of 32 is chosen by its hash alone, so a shared passage has a
+shared anchor wherever it stands.
 """
 
 from __future__ import annotations
@@ -14,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from formline.llm.components import connected_components
-from formline.llm.near_duplicates import SHINGLE_WORDS, SIMILARITY, candidate_pairs, shingle_sets, similar_pairs
+from formline.llm.near_duplicates import SHINGLE_WORDS, SIMILARITY, bucket_members, candidate_pairs, shingle_sets, text_classes
 from formline.llm.storage import written
 from formline.llm.text import by_slice, lists, mixed, shingles_of, text_bytes, words_of
 
@@ -23,6 +27,8 @@ from formline.llm.text import by_slice, lists, mixed, shingles_of, text_bytes, w
 PARAGRAPH_WORDS = 20
 # Neighbouring repeated paragraphs count as a passage from this many words on.
 PASSAGE_WORDS = 50
+# Words of an anchor, a power of two.
+ANCHOR_WORDS = 32
 RECALL = 0.999
 
 
@@ -76,7 +82,77 @@ def _paragraphs(bands: int, rows: int, least: int):
     return by_slice("text", split)
 
 
-def repeated_passages(
+def _sliding(pick: np.ufunc, x: np.ndarray, span: int) -> np.ndarray:
+    """The least or greatest of every ``span`` neighbours."""
+    size = 1
+    while size * 2 <= span:
+        x, size = pick(x[:-size], x[size:]), size * 2
+    rest = span - size
+    return pick(x[: len(x) - rest], x[rest:]) if rest else x
+
+
+def _anchors(passage_words: int):
+    span = passage_words - ANCHOR_WORDS + 1
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        raw, offsets = text_bytes(batch.column("text"))
+        words = words_of(raw, offsets)
+        if len(words.hashes) < passage_words:
+            return None
+        runs, size, owner = words.hashes, 1, words.owners()
+        while size < ANCHOR_WORDS:
+            runs, size = mixed(runs[:-size] * np.uint64(3) + runs[size:]), size * 2
+        least = _sliding(np.minimum, runs, span)
+        least[owner[: len(least)] != owner[passage_words - 1 :]] = 0  # these windows cross into the next text
+        edge = np.zeros(span - 1, np.uint64)
+        at = np.flatnonzero(_sliding(np.maximum, np.concatenate((edge, least, edge)), span) == runs)
+        at = at[owner[at] == owner[at + ANCHOR_WORDS - 1]]
+        points = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
+        text = owner[at]
+        before = points[offsets[text]]
+        arrays = [
+            batch.column("id").take(pa.array(text)),
+            pa.array((at - words.first[text]).astype(np.int32)),
+            pa.array((points[words.start[at]] - before).astype(np.int32)),
+            pa.array((points[words.end[at + ANCHOR_WORDS - 1]] - before).astype(np.int32)),
+            pa.array(runs[at].view(np.int64)),
+        ]
+        return pa.RecordBatch.from_arrays(arrays, names=["id", "word", "start", "end", "anchor"])
+
+    return by_slice("text", choose)
+
+
+def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """One row for each run of words that stands in another document too, wherever lines break.
+
+    Finds every run of at least ``passage_words`` equal words, and some of the shorter
+    ones from ``ANCHOR_WORDS`` on.  Columns and odd rows are those of :func:`repeated_paragraphs`;
+    ``kept`` marks a run none of whose parts stands in a document with a smaller id.
+    """
+    if passage_words < ANCHOR_WORDS:
+        raise ValueError(f"passage_words must be at least {ANCHOR_WORDS}")
+    source = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    id_type = source.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, word int, start int, end int, anchor bigint"
+    anchors = written(source.mapInArrow(_anchors(passage_words), schema), "anchors")
+    holding = anchors.groupBy("anchor", "id").agg(F.lit(1).alias("one")).groupBy("anchor")
+    holding = holding.agg(F.count("*").alias("documents"), F.min("id").alias("first")).where("documents > 1")
+    shared = anchors.join(holding, "anchor")
+    in_order = Window.partitionBy("id").orderBy("word", "anchor")
+    apart = F.col("word") > F.lag("word").over(in_order) + ANCHOR_WORDS
+    shared = shared.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    runs = shared.withColumn("run", F.sum("apart").over(in_order)).groupBy("id", "run")
+    return runs.agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.max("word") - F.min("word") + ANCHOR_WORDS).alias("n_words"),
+        F.min_by("anchor", "word").alias("passage_id"),
+        F.max("documents").alias("documents"),
+        F.bool_and(F.col("first") == F.col("id")).alias("kept"),
+    ).select(F.col("id").alias(id_column), "start", "end", "n_words", "passage_id", "documents", F.lit(0).cast("bigint").alias("links"), "kept")
+
+
+def repeated_paragraphs(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -97,7 +173,8 @@ def repeated_passages(
     id_type = source.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, line int, start int, end int, words int, copy_key bigint, bands array<bigint>"
     found = written(source.mapInArrow(_paragraphs(bands, rows, PARAGRAPH_WORDS), schema), "paragraphs")
-    pairs = written(candidate_pairs(found), "paragraph-pairs")
+    members = bucket_members(found)
+    pairs = written(candidate_pairs(members), "paragraph-pairs")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("copy_key")).distinct()
     holders = found.groupBy("copy_key").agg(F.min(F.struct("id", "start", "end")).alias("at")).join(needed, "copy_key")
@@ -105,10 +182,7 @@ def repeated_passages(
     texts = source.join(cuts, "id").select("text", F.explode("cuts").alias("cut"))
     texts = texts.select("cut.copy_key", F.substring("text", F.col("cut.start") + 1, F.col("cut.end") - F.col("cut.start")).alias("text"))
     sets = written(shingle_sets(texts).dropDuplicates(["copy_key"]), "paragraph-shingles")
-    links = written(similar_pairs(pairs, sets, similarity), "paragraph-links")
-    classes = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    classes = written(classes.join(degree, "node"), "paragraph-classes")
+    classes = text_classes(members, pairs, sets, similarity)
 
     places = found.drop("bands").join(classes, F.col("copy_key") == F.col("node"), "left")
     places = places.withColumn("passage_id", F.coalesce("component", "copy_key")).drop("node", "component", "copy_key")
@@ -129,3 +203,13 @@ def repeated_passages(
         F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
         (F.struct("id", "start") == F.col("first")).alias("kept"),
     )
+
+
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Both kinds of repeated passages, told apart by ``kind``.
+
+    ``paragraph`` rows are whole paragraphs, edited ones included; ``run`` rows are equal words that may start, end
+    and break anywhere.  A passage can have rows of both kinds.
+    """
+    paragraphs = repeated_paragraphs(docs, id_column, text_column).withColumn("kind", F.lit("paragraph"))
+    return paragraphs.unionByName(repeated_runs(docs, id_column, text_column).withColumn("kind", F.lit("run")))

@@ -183,6 +183,26 @@ def test_repeated_passages(spark):
     assert passages.repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+def test_runs_are_found_inside_paragraphs_and_across_line_breaks(spark):
+    shared = prose(40, 50)
+    wrapped = shared.replace(" ", "\n", 25)
+    texts = [f"{prose(41, 300)} {shared} {prose(42, 90)}", f"{prose(43, 7)} {wrapped} é {prose(44, 200)}", prose(45, 400), shared[:100], None, ""]
+    rows = {r.doc_id: r for r in passages.repeated_runs(table(spark, texts)).collect()}
+    assert set(rows) == {0, 1} and rows[0].kept and not rows[1].kept
+    for i, r in rows.items():
+        assert " ".join(texts[i][r.start : r.end].split()) in shared and r.n_words >= passages.ANCHOR_WORDS and r.documents == 2
+    # Twenty passages of the least length, each at another place of its texts.
+    texts = [f"{prose(100 + i, i)} {prose(200 + i % 20, 50)} {prose(300 + i, 40 - i)}" for i in range(40)]
+    assert {r.doc_id for r in passages.repeated_runs(table(spark, texts)).collect()} == set(range(40))
+
+
+def test_texts_of_large_buckets_are_compared_unless_one_class_holds_them(spark):
+    sketched = spark.createDataFrame([(k, [1, 2, 3]) for k in range(12)] + [(k, [4]) for k in range(12, 30)], "copy_key int, bands array<bigint>")
+    classes = spark.createDataFrame([(k, 0) for k in range(10)] + [(k, 12) for k in range(12, 30)], "node int, component int")
+    pairs = near_duplicates.unsettled_pairs(near_duplicates.bucket_members(sketched), classes)
+    assert sorted(map(tuple, pairs.collect())) == sorted([(a, b) for a in range(10) for b in (10, 11)] + [(10, 11)])
+
+
 def test_mixture_follows_weights_and_passes_shortages_to_siblings(spark):
     # 100 documents of 10 words in each of three sources; source c has only 5.
     rows = [(i, prose(i, 10), "en" if s != "b" else "fr", s, 1) for i, s in enumerate("a" * 100 + "b" * 100 + "c" * 5)]

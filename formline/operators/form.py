@@ -8,12 +8,10 @@ Plan shape (one scan of the match table):
    Matches in which a side plays twice that day are set aside, because their
    order would be ambiguous.
 3. ``rolling_form`` shuffles team rows once by ``team``; both window specs
-   (any venue, and same venue) reuse that partitioning.  A team with a very
-   long history is instead partitioned by (team, month) -- at most 31 rows
-   per partition, since a team plays at most once a day -- with the team's
-   five previous rows brought to each month as a halo.  Frames are the five
-   previous rows, and a sum counts only when all five rows exist and are
-   non-null.
+   (any venue, and same venue) reuse that partitioning.  A team plays at
+   most once a day, so its history always fits one task.  Frames are the
+   five previous rows, and a sum counts only when all five rows exist and
+   are non-null.
 4. ``form_by_match`` regroups the two sides of each match (one more
    exchange, by match key) with conditional aggregates instead of two
    self-joins.
@@ -21,6 +19,8 @@ Plan shape (one scan of the match table):
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,116 +97,12 @@ def _last_n(x: str, w, n: int) -> F.Column:
     return F.when(F.count(x).over(w) == n, F.sum(x).over(w))
 
 
-_HALO_FIELDS = ("match_date", "is_home", "points", "goals_for", "goals_against")
-
-
-def _month(date_col: F.Column) -> F.Column:
-    return (F.year(date_col) * 12 + F.month(date_col)).cast("int")
-
-
-def _latest_first(tails: F.Column, n: int) -> F.Column:
-    """The ``n`` latest records of a window's collected arrays of records."""
-    return F.slice(F.sort_array(F.flatten(tails), asc=False), 1, n)
-
-
-# A team with more rows than this has its history split by month rather
-# than held in one window partition.
-HOT_TEAM_ROWS = 100_000
-
-# Most hot teams listed by name (and broadcast); beyond this every team is
-# split by month, so the list stays small whatever the data.
-MAX_HOT_TEAMS = 10_000
-
-
-def rolling_form(rows: DataFrame, n: int = FORM_WINDOW, hot_team_rows: int = HOT_TEAM_ROWS) -> DataFrame:
+def rolling_form(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
     """Each team row with its form over the previous ``n`` rows, and over the previous ``n`` at its venue.
 
     Requires at most one row per (team, match_date), which the collision rule
-    guarantees; the current match never counts.
-
-    Most teams' histories are short, and one window partition per team is
-    the cheapest plan.  Teams with more than ``hot_team_rows`` rows (found by
-    one partial aggregate; there can be at most rows / hot_team_rows of them)
-    are split by month instead (:func:`rolling_form_by_month`), so no single
-    team can overload a task.  Both paths give identical values.
-    """
-    hot_teams = _hot_teams(rows, hot_team_rows)
-    if hot_teams == []:
-        return rolling_form_by_team(rows, n)
-    if hot_teams is None:
-        return rolling_form_by_month(rows, n)
-    hot_df = rows.sparkSession.createDataFrame([(t,) for t in hot_teams], "team string")
-    hot_rows = rows.join(F.broadcast(hot_df), "team", "left_semi").select(*rows.columns)
-    cold_rows = rows.join(F.broadcast(hot_df), "team", "left_anti").select(*rows.columns)
-    return rolling_form_by_team(cold_rows, n).unionByName(rolling_form_by_month(hot_rows, n))
-
-
-def rolling_form_by_month(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
-    """Rolling form with windows partitioned by (team, calendar month).
-
-    The windows are partitioned by (team, calendar month), so no partition
-    holds more than 31 rows however much of the feed one team accounts for.
-    Each month carries a halo: the team's ``n`` latest rows before the month,
-    overall and at each venue.  Every earlier month with a row holds at least
-    one, so the halo lies within the previous ``n`` such months and is taken
-    from a small per-(team, month) table of each month's last ``n`` rows.
-    Halo rows join the month's rows only inside the windows and never reach
-    the output.
-    """
-    r = rows.withColumn("_b", _month(F.col("match_date")))
-    rec = F.struct(*_HALO_FIELDS)
-
-    # Last n rows of each (team, month), overall and per venue.
-    narrow = r.select("team", "_b", *_HALO_FIELDS).repartition("team", "_b")
-    latest = Window.partitionBy("team", "_b").orderBy(F.col("match_date").desc())
-    latest_venue = Window.partitionBy("team", "_b", "is_home").orderBy(F.col("match_date").desc())
-    tails = narrow.select(
-        "*", F.row_number().over(latest).alias("_r"), F.row_number().over(latest_venue).alias("_rv")
-    ).filter((F.col("_r") <= n) | (F.col("_rv") <= n))
-    month_tail = tails.groupBy("team", "_b").agg(F.collect_list(F.when(F.col("_r") <= n, rec)).alias("tail"))
-    venue_tail = tails.groupBy("team", "is_home", "_b").agg(
-        F.collect_list(F.when(F.col("_rv") <= n, rec)).alias("tail")
-    )
-
-    # Halo of each month from the previous n months that have rows (one row per team-month).
-    prev = Window.partitionBy("team").orderBy("_b").rowsBetween(-n, -1)
-    prev_venue = Window.partitionBy("team", "is_home").orderBy("_b").rowsBetween(-n, -1)
-    halo_all = (
-        month_tail.select("team", "_b", _latest_first(F.collect_list("tail").over(prev), n).alias("halo"))
-        .select("team", "_b", F.explode("halo").alias("h"))
-        .select("team", "_b", "h.*", F.lit("all").alias("_kind"))
-    )
-    halo_venue = (
-        venue_tail.select("team", "_b", _latest_first(F.collect_list("tail").over(prev_venue), n).alias("halo"))
-        .select("team", "_b", F.explode("halo").alias("h"))
-        .select("team", "_b", "h.*", F.lit("venue").alias("_kind"))
-    )
-
-    both = (
-        r.withColumn("_kind", F.lit("own"))
-        .unionByName(halo_all, allowMissingColumns=True)
-        .unionByName(halo_venue, allowMissingColumns=True)
-        .repartition("team", "_b")
-        .withColumns({"_in_all": F.col("_kind") != "venue", "_in_venue": F.col("_kind") != "all"})
-    )
-    overall = Window.partitionBy("team", "_b", "_in_all").orderBy("match_date").rowsBetween(-n, -1)
-    venue = Window.partitionBy("team", "_b", "is_home", "_in_venue").orderBy("match_date").rowsBetween(-n, -1)
-    out = both.select(
-        "*",
-        _last_n("points", overall, n).alias("points_last_5"),
-        _last_n("goals_for", overall, n).alias("goals_for_last_5"),
-        _last_n("goals_against", overall, n).alias("goals_against_last_5"),
-        _last_n("points", venue, n).alias("venue_points_last_5"),
-        F.count(F.lit(1)).over(overall).alias("prior_rows"),
-        F.count(F.lit(1)).over(venue).alias("prior_venue_rows"),
-    )
-    return out.filter(F.col("_kind") == "own").drop("_b", "_kind", "_in_all", "_in_venue")
-
-
-def rolling_form_by_team(rows: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
-    """Rolling form with one window partition per team (a whole team history per partition).
-
-    One exchange by team serves both window specs, because partitioning by
+    guarantees; the current match never counts.  That rule also keeps a
+    team's history short: it holds at most one row a day.  One exchange by team serves both window specs, because partitioning by
     team also satisfies (team, is_home).
     """
     overall = Window.partitionBy("team").orderBy("match_date").rowsBetween(-n, -1)
@@ -264,21 +160,47 @@ def feature_rows(by_match: DataFrame) -> DataFrame:
 
 
 class FormBuild:
-    """The intermediate frames of one feature-table build, shared by the reports built on it."""
+    """The intermediate frames of one feature-table build, each planned on first use."""
 
     def __init__(self, match_table: DataFrame, n: int = FORM_WINDOW, collisions: DataFrame | None = None):
         """``collisions`` may come from a wider table than ``match_table`` (incremental refresh
         rebuilds a subset of matches but must flag collisions of the whole table)."""
         self.match_table = match_table
-        self.dated = dated(match_table)
-        self.all_team_rows = team_rows(self.dated)
-        self.collisions = collisions if collisions is not None else date_collisions(self.all_team_rows)
-        self.flagged = flag_collisions(self.dated, self.collisions)
-        self.kept_matches = self.flagged.filter(~F.col("collides")).drop("collides")
-        self.team_rows = team_rows(self.kept_matches)
-        self.form_rows = rolling_form(self.team_rows, n)
-        self.by_match = form_by_match(self.form_rows)
-        self.features = feature_rows(self.by_match)
+        self.n = n
+        if collisions is not None:
+            self.collisions = collisions
+
+    @cached_property
+    def dated(self) -> DataFrame:
+        return dated(self.match_table)
+
+    @cached_property
+    def all_team_rows(self) -> DataFrame:
+        return team_rows(self.dated)
+
+    @cached_property
+    def collisions(self) -> DataFrame:
+        return date_collisions(self.all_team_rows)
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return flag_collisions(self.dated, self.collisions)
+
+    @cached_property
+    def team_rows(self) -> DataFrame:
+        return team_rows(self.flagged.filter(~F.col("collides")).drop("collides"))
+
+    @cached_property
+    def form_rows(self) -> DataFrame:
+        return rolling_form(self.team_rows, self.n)
+
+    @cached_property
+    def by_match(self) -> DataFrame:
+        return form_by_match(self.form_rows)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return feature_rows(self.by_match)
 
     def drop_reasons(self) -> DataFrame:
         """Why each match-table row has no feature row (first reason that holds)."""
@@ -326,28 +248,9 @@ def latest_venue_snapshots(features: DataFrame) -> DataFrame:
     )
 
 
-def _hot_teams(rows: DataFrame, hot_team_rows: int) -> list[str] | None:
-    """Names of teams with more than ``hot_team_rows`` rows; None when there are too many to list."""
-    hot = rows.groupBy("team").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_team_rows)
-    names = [r["team"] for r in hot.select("team").limit(MAX_HOT_TEAMS + 1).collect()]
-    return None if len(names) > MAX_HOT_TEAMS else names
-
-
-def form_as_of(rows: DataFrame, as_of, n: int = FORM_WINDOW, hot_team_rows: int = HOT_TEAM_ROWS) -> DataFrame:
-    """Every team's current form from its latest ``n`` rows (overall, home, away) before ``as_of``.
-
-    Teams are ranked in one window partition each, unless some team has
-    more than ``hot_team_rows`` rows; then rankings run within (team, month)
-    partitions (:func:`form_as_of_by_month`).
-    """
+def form_as_of(rows: DataFrame, as_of, n: int = FORM_WINDOW) -> DataFrame:
+    """Every team's current form from its latest ``n`` rows (overall, home, away) before ``as_of``."""
     before = rows.filter(F.col("match_date") < F.lit(as_of))
-    hot = _hot_teams(before, hot_team_rows)
-    if hot == []:
-        return _form_as_of_by_team(before, n)
-    return form_as_of_by_month(before, as_of, n)
-
-
-def _form_as_of_by_team(before: DataFrame, n: int) -> DataFrame:
     latest = Window.partitionBy("team").orderBy(F.col("match_date").desc())
     latest_venue = Window.partitionBy("team", "is_home").orderBy(F.col("match_date").desc())
     ranked = before.select(
@@ -370,43 +273,3 @@ def _form_as_of_by_team(before: DataFrame, n: int) -> DataFrame:
         total("points", home).alias("home_points_last_5"),
         total("points", away).alias("away_points_last_5"),
     )
-
-
-def form_as_of_by_month(rows: DataFrame, as_of, n: int = FORM_WINDOW) -> DataFrame:
-    """Current form with rankings inside (team, month) partitions.
-
-    Rows are first ranked within (team, month) partitions -- at most 31
-    rows each -- keeping each month's last ``n`` rows overall and per venue; a
-    team's latest ``n`` rows are then picked from that reduced set, whose
-    size per team is bounded by the number of months, not by the feed.
-    """
-    before = rows.filter(F.col("match_date") < F.lit(as_of)).withColumn("_b", _month(F.col("match_date")))
-    narrow = before.select("team", "_b", *_HALO_FIELDS).repartition("team", "_b")
-    latest = Window.partitionBy("team", "_b").orderBy(F.col("match_date").desc())
-    latest_venue = Window.partitionBy("team", "_b", "is_home").orderBy(F.col("match_date").desc())
-    tails = narrow.select(
-        "*", F.row_number().over(latest).alias("_r"), F.row_number().over(latest_venue).alias("_rv")
-    ).filter((F.col("_r") <= n) | (F.col("_rv") <= n))
-    rec = F.struct(*_HALO_FIELDS)
-    per_team = tails.groupBy("team").agg(
-        F.max("match_date").alias("last_match"),
-        F.collect_list(F.when(F.col("_r") <= n, rec)).alias("_all"),
-        F.collect_list(F.when((F.col("_rv") <= n) & (F.col("is_home") == 1), rec)).alias("_home"),
-        F.collect_list(F.when((F.col("_rv") <= n) & (F.col("is_home") == 0), rec)).alias("_away"),
-    )
-
-    def total(arr: str, field: str) -> F.Column:
-        top = F.slice(F.sort_array(F.col(arr), asc=False), 1, n)
-        values = F.transform(top, lambda x: x[field])
-        complete = F.size(F.filter(values, lambda v: v.isNotNull())) == n
-        return F.when(complete, F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v))
-
-    return per_team.select(
-        "team",
-        "last_match",
-        total("_all", "points").alias("points_last_5"),
-        total("_all", "goals_for").alias("goals_for_last_5"),
-        total("_all", "goals_against").alias("goals_against_last_5"),
-        total("_home", "points").alias("home_points_last_5"),
-        total("_away", "points").alias("away_points_last_5"),
-    )

@@ -113,37 +113,3 @@ def test_division_pairs_are_exact_when_salted(spark):
     got = sorted(tuple(r) for r in division_pairs(df, bucket_teams=3).select("div", "home_team", "away_team").collect())
     expected = sorted((d, h, a) for d, h in teams for d2, a in teams if d == d2 and h != a)
     assert got == expected
-
-
-def test_month_partitioned_form_equals_per_team_windows(spark, data_root):
-    from formline.operators import matches
-    from formline.sources import tables
-
-    d = f"{data_root}/odd"
-    table, _ = matches.build_match_table(tables.match_feed(spark, d), tables.season_files(spark, d))
-    rows = form.FormBuild(table).team_rows
-    b = sorted(map(repr, form.rolling_form_by_team(rows).collect()))
-    assert sorted(map(repr, form.rolling_form_by_month(rows).collect())) == b
-    # A low threshold sends the longer histories through the month path and the rest through team windows.
-    mixed = form.rolling_form(rows, hot_team_rows=60)
-    assert mixed.columns == form.rolling_form_by_team(rows).columns
-    assert sorted(map(repr, mixed.collect())) == b
-
-
-def test_month_halo_reaches_back_over_gaps(spark):
-    # Invented schedule: long gaps and a team playing away for months, so halos span several months.
-    hist = [("2023-01-05", "X", "Y", 1, 0, "H"), ("2023-03-09", "Y", "X", 2, 2, "D"), ("2023-03-20", "X", "Z", 0, 1, "A"),
-            ("2023-07-01", "Y", "X", 0, 3, "A"), ("2023-07-02", "Z", "Y", 1, 1, "D"), ("2023-09-15", "Z", "X", 2, 0, "H"),
-            ("2023-10-01", "X", "Y", 1, 1, "D"), ("2024-02-01", "Y", "X", 0, 0, "D"), ("2024-02-03", "X", "Z", 5, 0, "H"),
-            ("2024-06-30", "Z", "X", 1, 2, "A"), ("2024-07-01", "X", "Y", 2, 1, "H"), ("2024-12-31", "Y", "X", 3, 3, "D")]
-    rows = form.team_rows(match_table(spark, hist))
-    a = form.rolling_form_by_month(rows)
-    b = form.rolling_form_by_team(rows)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
-
-
-def test_form_as_of_paths_agree(spark):
-    rows = form.team_rows(match_table(spark, TWO_TEAM_HISTORY))
-    a = form.form_as_of(rows, dt.date(2023, 8, 5))
-    b = form.form_as_of(rows, dt.date(2023, 8, 5), hot_team_rows=0)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))

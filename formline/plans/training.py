@@ -104,7 +104,8 @@ def model_save_reload(spark: SparkSession, data_dir: str, tolerance: float = 1e-
     ``tolerance`` (relative).
     """
     ws = Workspace(spark, data_dir, "model_save_reload")
-    before = ws.held_out.select(*RELOAD_COLUMNS)
+    before = models.score_goals(ws.fitted_goal_model, models.score_results(ws.fitted_result_model, ws.test))
+    before = ws.store.publish_and_read(before.withColumn("actual", F.col("result")).select(*RELOAD_COLUMNS), "fitted_scores")
     fresh = spark.newSession()
     result_model = models.load(ws.result_model_path)
     goal_model = models.load(ws.goal_model_path)

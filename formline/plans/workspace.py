@@ -156,22 +156,34 @@ class Workspace:
         return scaler_stats(self.train)
 
     @cached_property
-    def result_model_path(self) -> str:
-        """Fit the result model (scaling included) and save it; returns the saved path."""
+    def fitted_result_model(self):
+        """The result model (scaling included) as fitted, before any saving."""
         from formline.operators import models
 
         stats, n = self.scaler, self.train_summary["n"]
-        model = self._fit(lambda rows: models.fit_result_model(rows, stats, n))
-        return models.save(model, self.store.new_path("result_model"))
+        return self._fit(lambda rows: models.fit_result_model(rows, stats, n))
 
     @cached_property
-    def goal_model_path(self) -> str:
-        """Fit the home and away goal models as one bundle and save it; returns the saved path."""
+    def result_model_path(self) -> str:
+        """Where the fitted result model is saved."""
+        from formline.operators import models
+
+        return models.save(self.fitted_result_model, self.store.new_path("result_model"))
+
+    @cached_property
+    def fitted_goal_model(self):
+        """The home and away goal models as one bundle, as fitted, before any saving."""
         from formline.operators import models
 
         s, stats = self.train_summary, self.scaler
-        model = self._fit(lambda rows: models.fit_goal_models(rows, stats, s["mean_home"], s["mean_away"]))
-        return models.save(model, self.store.new_path("goal_model"))
+        return self._fit(lambda rows: models.fit_goal_models(rows, stats, s["mean_home"], s["mean_away"]))
+
+    @cached_property
+    def goal_model_path(self) -> str:
+        """Where the fitted goal-model bundle is saved."""
+        from formline.operators import models
+
+        return models.save(self.fitted_goal_model, self.store.new_path("goal_model"))
 
     @cached_property
     def result_model(self):

@@ -147,3 +147,24 @@ def test_saved_models_score_identically(spark, training):
     after = models.score_results(models.load(path), df).select("p_home", "p_draw", "p_away").collect()
     assert before == after
     assert all(abs(r["p_home"] + r["p_draw"] + r["p_away"] - 1) < 1e-9 for r in after)
+
+
+def test_reload_check_notices_an_altered_saved_model(spark, data_root, monkeypatch):
+    from formline.operators import models
+    from formline.plans import training
+
+    save = models.save
+
+    def lossy(model, path):
+        """Saves the result model with one feature's scaling changed, as a faulty writer might."""
+        stage = model.stages[0]
+        if "rz1" in stage.getStatement():
+            changed = stage.copy().setStatement(stage.getStatement().replace(" AS rz1", " * 2 AS rz1"))
+            model = type(model)([changed, *model.stages[1:]])
+        return save(model, path)
+
+    monkeypatch.setattr(models, "save", lossy)
+    with pytest.raises(AssertionError, match="score differently"):
+        training.model_save_reload(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(models, "save", save)
+    assert training.model_save_reload(spark, f"{data_root}/sf0.001").count() > 0

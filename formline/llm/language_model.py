@@ -7,7 +7,7 @@ frequent words are clustered one by one, all others by their ending.
 
 Word counts cover the whole corpus.  Words that make up at least one
 ``FREQUENT``-th of all tokens number at most ``FREQUENT``, so they go to every
-task; the counts of rarer words meet the documents in a join.
+task; the counts and classes of rarer words meet the documents in a join.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.storage import written
-from formline.llm.text import Words, by_slice, mixed, sliced, text_bytes, words_of
+from formline.llm.text import Words, by_slice, lists, mixed, sliced, text_bytes, words_of
 
 FREQUENT = 500_000
 CLUSTERED_WORDS = 1_000
@@ -34,11 +34,12 @@ ADDED = 0.5
 # Weight, in tokens, of a class's overall share in its transition probabilities.
 TRANSITION_PRIOR = 20.0
 # Words gathered before they are counted together.
-_COUNTED = 4_000_000
+_COUNTED = 1_000_000
 END = np.uint64(0)
-_PARTIAL = (
-    "row bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
-)
+# Marks a word in a text's classes whose own class is still to come from the join.
+_RARE = 128
+_LABELLED = "held_out boolean, n_tokens bigint, n_known bigint, base double, score double, labels binary"
+_PARTIAL = f"row bigint, {_LABELLED}, rare array<bigint>"
 
 
 def _endings(raw: np.ndarray, words: Words) -> np.ndarray:
@@ -136,22 +137,29 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
 
 
 @dataclass
-class ClassModel:
+class WordClasses:
     """``words`` are sorted hashes of the frequent words; items are clustered words, then endings."""
 
     words: np.ndarray
     counts: np.ndarray
     items: np.ndarray
-    label: np.ndarray
-    transition: np.ndarray
-    share: np.ndarray  # log10 of each class's smoothed number of tokens
+    own: np.ndarray  # class of each frequent word, -1 if it has none of its own
+    endings: np.ndarray  # class of each ending
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each word is frequent, its training count if so, and its item."""
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        frequent = self.words[at] == hashes
+        return at, self.words[at] == hashes
+
+    def item(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        at, frequent = self._places(hashes)
         item = np.where(frequent, self.items[at], -1)
-        return frequent, np.where(frequent, self.counts[at], 0), np.where(item >= 0, item, CLUSTERED_WORDS + endings)
+        return np.where(item >= 0, item, CLUSTERED_WORDS + endings)
+
+    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each word is frequent, its training count if so, and its class as far as known here."""
+        at, frequent = self._places(hashes)
+        own = np.where(frequent, self.own[at], -1)
+        return frequent, np.where(frequent, self.counts[at], 0), np.where(own >= 0, own, self.endings[endings])
 
 
 def _pair_counts(shared) -> Callable:
@@ -161,7 +169,7 @@ def _pair_counts(shared) -> Callable:
         with np.errstate(over="ignore"):
             for batch in sliced(batches, "text"):
                 hashes, endings, _ = _tokens(batch)
-                item = shared.value.look_up(hashes, endings)[2]
+                item = shared.value.item(hashes, endings)
                 # The end token of one text starts the next one.
                 previous = np.concatenate((item[-1:], item[:-1]))
                 total += np.bincount(previous * n + item, minlength=n * n)
@@ -171,71 +179,170 @@ def _pair_counts(shared) -> Callable:
     return count
 
 
-def _fit(docs: DataFrame, counts: DataFrame, tokens: int) -> ClassModel:
+def _transitions(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smoothed probabilities of the next class after each class, and of each class overall."""
+    overall = (joint.sum(0) + 1e-3) / (joint.sum() + 1e-3 * CLASSES)
+    return (joint + TRANSITION_PRIOR * overall) / (joint.sum(1, keepdims=True) + TRANSITION_PRIOR), overall
+
+
+def _contexts(shared) -> Callable:
+    """Counts of the classes before and after each word that is not clustered."""
+
+    def counted(parts: list) -> pa.RecordBatch:
+        words, cells = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((cells, words))
+        words, cells = words[order], cells[order]
+        fresh = np.ones(len(words), bool)
+        fresh[1:] = (words[1:] != words[:-1]) | (cells[1:] != cells[:-1])
+        at = np.flatnonzero(fresh)
+        arrays = [pa.array(words[at].view(np.int64)), pa.array(cells[at].astype(np.int32)), pa.array(np.diff(at, append=len(words)))]
+        return pa.RecordBatch.from_arrays(arrays, names=["word", "cell", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            parts, size = [], 0
+            for batch in sliced(batches, "text"):
+                hashes, endings, _ = _tokens(batch)
+                label = shared.value.look_up(hashes, endings)[2]
+                cell = np.concatenate((label[-1:], label[:-1])) * CLASSES + np.concatenate((label[1:], label[:1]))
+                free = (shared.value.item(hashes, endings) >= CLUSTERED_WORDS) & (hashes != END)
+                parts.append((hashes[free], cell[free].astype(np.int16)))
+                size += len(parts[-1][0])
+                if size >= _COUNTED:
+                    yield counted(parts)
+                    parts, size = [], 0
+            if size:
+                yield counted(parts)
+
+    return count
+
+
+def best_classes(before: np.ndarray, after: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """The likeliest class of each word, given how often each class stands before and after it."""
+    transition, overall = _transitions(joint)
+    fit = before @ np.log(transition / overall) + after @ np.log(transition).T
+    return np.argmax(fit, axis=1)
+
+
+def _joined_classes(joint: np.ndarray) -> Callable:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, contexts = batch.num_rows, batch.column("contexts")
+            owner = np.repeat(np.arange(n), np.diff(contexts.offsets.to_numpy())) * CLASSES
+            cell, count = (x.to_numpy() for x in contexts.flatten().flatten())
+            before = np.bincount(owner + cell // CLASSES, count, n * CLASSES).reshape(n, CLASSES)
+            after = np.bincount(owner + cell % CLASSES, count, n * CLASSES).reshape(n, CLASSES)
+            label = pa.array(best_classes(before, after, joint).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), label], names=["word", "label"])
+
+    return assign
+
+
+def _learn_classes(docs: DataFrame, counts: DataFrame, tokens: int) -> tuple[WordClasses, DataFrame, np.ndarray]:
+    """The classes of frequent words, ``counts`` of all others with their ``label``, and log10 of each class's smoothed tokens."""
     spark = docs.sparkSession
-    frequent = counts.where(F.col("everywhere") * FREQUENT >= tokens)
-    table = frequent.select("word", "ending", "train").toPandas()
+    is_frequent = F.col("everywhere") * FREQUENT >= tokens
+    table = counts.where(is_frequent).select("word", "train").toPandas()
     words, train = table["word"].to_numpy().view(np.uint64), table["train"].to_numpy()
     order = np.argsort(words)
-    words, train, ending = words[order], train[order], table["ending"].to_numpy()[order]
+    words, train = words[order], train[order]
     items = np.full(len(words), -1)
     top = np.lexsort((words, -train))[: CLUSTERED_WORDS - 1]
-    top = top[words[top] != END]
+    top = top[(words[top] != END) & (train[top] > 0)]
     items[top] = np.arange(1, len(top) + 1)
     items[words == END] = 0
     n = CLUSTERED_WORDS + ENDINGS
-    model = ClassModel(words, train, items, np.zeros(n, np.int64), np.zeros((1, 1)), np.zeros(1))
-    cells = docs.where("not held_out").select("text").mapInArrow(_pair_counts(spark.sparkContext.broadcast(model)), "cell int, n bigint")
+    model = WordClasses(words, train, items, items, np.zeros(ENDINGS, np.int64))
+    training = docs.where("not held_out").select("text")
+    cells = training.mapInArrow(_pair_counts(spark.sparkContext.broadcast(model)), "cell int, n bigint")
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     pairs = np.zeros(n * n)
     pairs[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     pairs = pairs.reshape(n, n)
     label = exchange_classes(pairs)
     member = np.eye(CLASSES)[label]
-    joint = member.T @ pairs @ member
-    overall = (joint.sum(0) + 1e-3) / (joint.sum() + 1e-3 * CLASSES)
-    transition = (joint + TRANSITION_PRIOR * overall) / (joint.sum(1, keepdims=True) + TRANSITION_PRIOR)
-
-    # Tokens and distinct words of each class: all words by ending, less the clustered ones.
-    by_ending = counts.where("train > 0").groupBy("ending").agg(F.sum("train").alias("n"), F.count("*").alias("words")).toPandas()
-    size, distinct = np.zeros(n), np.zeros(n)
-    size[CLUSTERED_WORDS + by_ending["ending"].to_numpy()] = by_ending["n"]
-    distinct[CLUSTERED_WORDS + by_ending["ending"].to_numpy()] = by_ending["words"]
-    own = (items >= 0) & (train > 0)
-    np.subtract.at(size, CLUSTERED_WORDS + ending[own], train[own])
-    np.subtract.at(distinct, CLUSTERED_WORDS + ending[own], 1)
-    size[items[own]], distinct[items[own]] = train[own], 1
-    smoothed = np.bincount(label, size, CLASSES) + ADDED * (np.bincount(label, distinct, CLASSES) + 1)
-    return ClassModel(words, train, items, label, np.log10(transition), np.log10(smoothed))
-
-
-def _partial_scores(shared):
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        model = shared.value
+    clustered = items >= 0
+    own = np.where(clustered, label[items], -1)
+    model = WordClasses(words, train, items, own, label[CLUSTERED_WORDS:])
+
+    contexts = training.mapInArrow(_contexts(spark.sparkContext.broadcast(model)), "word bigint, cell int, n bigint")
+    # Dealt by word once, for both groupings.
+    contexts = contexts.repartition("word").groupBy("word", "cell").agg(F.sum("n").alias("n"))
+    contexts = contexts.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("contexts"))
+    joined = contexts.mapInArrow(_joined_classes(member.T @ pairs @ member), "word bigint, label int")
+    classed = written(counts.join(joined, "word", "left").select("word", "train", "everywhere", "label"), "word-classes")
+
+    table = classed.where(is_frequent & F.col("label").isNotNull()).select("word", "label").toPandas()
+    own[np.searchsorted(words, table["word"].to_numpy().view(np.uint64))] = table["label"].to_numpy()
+    sizes = classed.where("label is not null").groupBy("label").agg(F.sum("train").alias("n"), F.count("*").alias("words")).toPandas()
+    size = np.bincount(own[clustered], train[clustered], CLASSES) + np.bincount(sizes["label"], sizes["n"], CLASSES)
+    distinct = np.bincount(own[clustered], minlength=CLASSES) + np.bincount(sizes["label"], sizes["words"], CLASSES)
+    model = WordClasses(words, train, items, own, label[CLUSTERED_WORDS:])
+    return model, classed.where(~is_frequent), np.log10(size + ADDED * (distinct + 1))
+
+
+def _binary(raw: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _label_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _partly_labelled(shared):
+    def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, endings, owner = _tokens(batch)
-        frequent, count, item = model.look_up(hashes, endings)
-        label = model.label[item]
-        previous = np.concatenate(([model.label[0]], label[:-1]))
-        value = model.transition[previous, label] - model.share[label]
-        n = batch.num_rows
-
-        def total(x):
-            return pa.array(np.bincount(owner, x, n))
-
-        rare = ~frequent
-        offsets = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)
-        words = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[rare].view(np.int64)))
+        frequent, count, label = shared.value.look_up(hashes, endings)
+        n, rare = batch.num_rows, ~frequent
+        places = np.arange(n + 1)
         arrays = [
             *(batch.column(c) for c in ("id", "row", "held_out")),
             pa.array(np.bincount(owner, minlength=n)),
             pa.array(np.bincount(owner, frequent & (count > 0), n).astype(np.int64)),
-            total(np.where(frequent, np.log10(count + 1.0), 0.0)),
-            total(value + np.where(frequent, np.log10(count + ADDED), 0.0)),
-            words,
+            pa.array(np.bincount(owner, np.where(frequent, np.log10(count + 1.0), 0.0), n)),
+            pa.array(np.bincount(owner, np.where(frequent, np.log10(count + ADDED), 0.0), n)),
+            _binary((label + _RARE * rare).astype(np.uint8), np.searchsorted(owner, places)),
+            lists(hashes[rare].view(np.int64), owner[rare], n, pa.int64()),
         ]
         return pa.RecordBatch.from_arrays(arrays, names=["id", *(c.split()[0] for c in _PARTIAL.split(", "))])
 
-    return by_slice("text", score)
+    return by_slice("text", label)
+
+
+def _fully_labelled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Put the classes of rare words, each given as place among them * CLASSES + class, into their texts."""
+    raw, offsets = _label_bytes(batch.column("labels"))
+    rare, raw = np.flatnonzero(raw >= _RARE), raw % _RARE
+    found = batch.column("found")
+    value = found.flatten().to_numpy()
+    first = np.repeat(np.searchsorted(rare, offsets[:-1]), np.diff(found.offsets.to_numpy()))
+    raw[rare[first + value // CLASSES]] = value % CLASSES
+    names = ["id", *(c.split()[0] for c in _LABELLED.split(", "))]
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:-1]), _binary(raw, offsets)], names=names)
+
+
+def _class_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(CLASSES * CLASSES, np.int64)
+    for batch in sliced(batches, "labels"):
+        label = _label_bytes(batch.column("labels"))[0].astype(np.int64)
+        total += np.bincount(np.concatenate((label[-1:], label[:-1])) * CLASSES + label, minlength=len(total))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["cell", "n"])
+
+
+def _class_scores(transition: np.ndarray, share: np.ndarray):
+    """Add the part of each score that depends on classes."""
+
+    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        label, offsets = _label_bytes(batch.column("labels"))
+        value = transition[np.concatenate((label[-1:], label[:-1])), label] - share[label]
+        total = np.add.reduceat(value, offsets[:-1]) + batch.column("score").to_numpy()
+        names = ["id", "held_out", "n_tokens", "n_known", "base"]
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(total)], names=[*names, "score"])
+
+    return by_slice("labels", score)
 
 
 def text_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -259,25 +366,41 @@ def text_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     if not sums[0]:
         names = {"n_tokens": "bigint", "n_known": "bigint", "train_tokens": "bigint", "base_score": "double", "score": "double"}
         return rows.select(F.col("id").alias(id_column), "held_out", *(F.lit(None).cast(t).alias(c) for c, t in names.items()))
-    shared = spark.sparkContext.broadcast(_fit(rows, counts, sums[2]))
+    classes, rarer, share = _learn_classes(rows, counts, sums[2])
 
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     id_type = rows.schema["id"].dataType.simpleString()
-    partial = written(rows.mapInArrow(_partial_scores(shared), f"id {id_type}, {_PARTIAL}"), "partial-scores")
-    rarer = counts.where(F.col("everywhere") * FREQUENT < sums[2]).select("word", "train")
-    rest = partial.select("row", F.explode("rare").alias("word")).join(rarer, "word").groupBy("row")
+    label = _partly_labelled(spark.sparkContext.broadcast(classes))
+    partial = written(rows.mapInArrow(label, f"id {id_type}, {_PARTIAL}"), "partial-scores")
+    rest = partial.select("row", F.posexplode("rare").alias("place", "word")).join(rarer, "word").groupBy("row")
     rest = rest.agg(
         F.sum((F.col("train") > 0).cast("bigint")).alias("more_known"),
         F.sum(F.log10(F.col("train") + 1)).alias("more_base"),
         F.sum(F.log10(F.col("train") + ADDED)).alias("more_score"),
+        F.collect_list(F.col("place").cast("bigint") * CLASSES + F.col("label")).alias("found"),
     )
     zero = F.lit(0)
-    return partial.join(rest, "row", "left").select(
-        F.col("id").alias(id_column),
+    whole = partial.join(rest, "row", "left").select(
+        "id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
-        F.lit(sums[0]).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", zero) - F.col("n_tokens") * math.log10(sums[0] + sums[1] + 1)).alias("base_score"),
+        (F.col("base") + F.coalesce("more_base", zero)).alias("base"),
         (F.col("score") + F.coalesce("more_score", zero)).alias("score"),
+        "labels",
+        F.coalesce("found", F.expr("cast(array() as array<bigint>)")).alias("found"),
+    )
+    whole = written(whole.mapInArrow(by_slice("labels", _fully_labelled), f"id {id_type}, {_LABELLED}"), "labelled")
+    pairs = whole.where("not held_out").select("labels").mapInArrow(_class_pairs, "cell int, n bigint")
+    pairs = pairs.groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
+    transition = _transitions(pairs["n"].to_numpy().reshape(CLASSES, CLASSES))[0]
+    schema = f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
+    return whole.mapInArrow(_class_scores(np.log10(transition), share), schema).select(
+        F.col("id").alias(id_column),
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(sums[0]).cast("bigint").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(sums[0] + sums[1] + 1)).alias("base_score"),
+        "score",
     )

@@ -156,6 +156,16 @@ def test_language_model_base_score_and_gain(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_rare_words_learn_their_class_from_their_neighbours(spark):
+    # More common words than are clustered one by one, then rare ones that all end alike and stand where alpha or omega do.
+    common = [f"{prose(700, 1)}{i}" for i in range(1100)]
+    left, right = ([f"{side}{i}ing" for i in range(40)] for side in "pq")
+    texts = [" ".join(common)] * 4 + [f"before {a} after {b}" for a, b in zip(left, right)] * 2 + ["before alpha after omega"] * 200
+    texts += ["before p1ing after q2ing", "before q2ing after p1ing"]
+    rows = language_model.text_scores(table(spark, texts), F.col("doc_id") >= len(texts) - 2).where("held_out").orderBy("doc_id").collect()
+    assert rows[0].base_score == pytest.approx(rows[1].base_score) and rows[0].score > rows[1].score + 1
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:] = pairs[3:, :3] = 10

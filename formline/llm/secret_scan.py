@@ -57,7 +57,8 @@ ALLOWED = (
     r"^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$",
     r"(?i)0123456789|abcdefghijkl|example|placeholder",
 )
-_CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# "=" only pads the end of a candidate, so the value in NAME=value is one of its own.
+_CANDIDATE = r"(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]+(?:=++(?![A-Za-z0-9+/_-]))?"
 
 _SPANS = "array<struct<start:int,end:int,rank:int,kind:string>>"
 

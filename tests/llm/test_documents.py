@@ -105,6 +105,14 @@ def test_secret_spans_equal_python_matches(spark):
     assert clean[3] is None and clean[4] == ""
 
 
+def test_random_values_are_found_behind_an_equals_sign(spark):
+    # Made-up credentials; the last one reaches 20 characters only with its padding.
+    value, padded = "q7Xz0Lp4Vt9Rb2Nk8Wd5Hs1Jc6Mf3Yg/Ta+EuBoQ", "q7Xz0Lp4Vt9Rb2Nk8W=="
+    texts = [f"AWS_SECRET_ACCESS_KEY={value}", f"https://e.example/a?x=1&sig={value}==&y=2", f"THE_QUICK_BROWN_FOX_JUMPS={value}", f"id {padded} ok"]
+    clean = [r.text for r in secret_scan.redacted(table(spark, texts)).orderBy("doc_id").collect()]
+    assert clean == ["AWS_SECRET_ACCESS_KEY=[SECRET]", "https://e.example/a?x=1&sig=[SECRET]&y=2", "THE_QUICK_BROWN_FOX_JUMPS=[SECRET]", "id [SECRET] ok"]
+
+
 def test_window_entropy_equals_direct_count(spark):
     values = ["abcabcabcabcabcabcabcabcd", "x" * 30, "short", "q7Xz0Lp4Vt9Rb2Nk8Wd5Hs1Jc6"]
 

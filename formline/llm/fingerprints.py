@@ -108,15 +108,19 @@ def fingerprint_arrays(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     for level in range(1, LEVELS + 1):
         symbols, first = _next_level(symbols, first)
         if level >= FIRST_LEVEL:
-            count = np.diff(first)
-            owner = np.repeat(filled, count)
-            # Only names that can be among the least ones of a long text go on.
-            least = np.repeat(np.where(count > 8 * KEPT, 8 * KEPT / count, 1.0) * 2.0**32, count)
-            name = (mixed(symbols + np.uint64(level)) >> np.uint64(32)).astype(np.uint32)
-            low = name <= least
-            values.append(name[low])
-            owners.append(owner[low])
-    values, owner = distinct_in_owner(np.concatenate(values), np.concatenate(owners))
+            values.append((mixed(symbols + np.uint64(level)) >> np.uint64(32)).astype(np.uint32))
+            owners.append(np.repeat(filled, np.diff(first)))
+    names, owners = np.concatenate(values), np.concatenate(owners)
+    # Sorting the lowest names is enough for a long text, unless it repeats itself and too few of them differ.
+    count = np.bincount(owners, minlength=n)
+    long = count > 8 * KEPT
+    least = np.where(long, 8 * KEPT / np.maximum(count, 1), 1.0) * 2.0**32
+    low = names <= least[owners]
+    values, owner = distinct_in_owner(names[low], owners[low])
+    few = long & (np.bincount(owner, minlength=n) < KEPT)
+    if few.any():
+        low |= few[owners]
+        values, owner = distinct_in_owner(names[low], owners[low])
     rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
     return values[rank < KEPT], owner[rank < KEPT]
 

@@ -192,6 +192,14 @@ def test_fingerprints_share_interior_phrases(spark):
     assert near[0] > 0.9 and near[1] < 0.1 and near[2:] == [1.0, 1.0]
 
 
+def test_fingerprints_of_repetitive_texts_are_full():
+    line = prose(50, 300) + "\n"
+    once, often = fingerprints.fingerprints(fingerprints.pd.Series([line * 3, line * 400]))
+    assert len(once) == len(often) == 8 * fingerprints.KEPT
+    shared = {once[i : i + 8] for i in range(0, len(once), 8)} & {often[i : i + 8] for i in range(0, len(often), 8)}
+    assert len(shared) > 0.8 * fingerprints.KEPT
+
+
 def test_repeated_passages(spark):
     shared, boiler = prose(30, 60), prose(31, 22)
     texts = [f"{prose(32, 40)}\n{shared}\n{prose(33, 40)}", f"{edited(shared, [30])}\n{boiler}x", f"{prose(34, 70)}\n\n{boiler}", boiler, None, ""]

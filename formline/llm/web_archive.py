@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 VERSION = "WARC/1.1"
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace of URLs
 
-_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head may lack its end tag; besides these elements it holds only tags without text.
+_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|body)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
@@ -64,14 +65,14 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def http_parts(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
-    """Status, headers (names in lower case) and body of an HTTP response."""
+def http_parts(block: bytes) -> tuple[int | None, list[tuple[str, str]], bytes]:
+    """Status, headers (names in lower case, repeated ones each on its own) and body of an HTTP response."""
     if not block.startswith(b"HTTP/"):
-        return None, {}, block
+        return None, [], block
     head, _, body = block.partition(b"\r\n\r\n")
     first, *lines = head.decode("latin-1").split("\r\n")
     status = first.split()[1] if len(first.split()) > 1 else ""
-    headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    headers = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)]
     return int(status) if status.isdigit() else None, headers, body
 
 
@@ -106,7 +107,8 @@ def derivatives(response: Record) -> Iterator[Record]:
     """
     source = {k.lower(): v for k, v in response.headers.items()}
     status, http, body = http_parts(response.block)
-    charset = _CHARSET.search(http.get("content-type", ""))
+    kind = dict(http).get("content-type")
+    charset = _CHARSET.search(kind or "")
     try:
         markup = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
@@ -115,13 +117,13 @@ def derivatives(response: Record) -> Iterator[Record]:
     title, language = _TITLE.search(markup), _LANGUAGE.search(markup)
     fields = [("source-payload-digest", payload), ("source-block-digest", source.get("warc-block-digest") or digest(response.block))]
     fields += [("http-status", str(status))] if status is not None else []
-    fields += [(f"http-header-{k}", v) for k, v in http.items()]
+    fields += [(f"http-header-{k}", v) for k, v in http]
     fields += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
     fields += [("language", language[1])] if language else []
     fields += [("outlink", " ".join(html.unescape(a or b or c).split())) for a, b, c in _LINK.findall(markup)]
     block = "".join(f"{k}: {v}\r\n" for k, v in fields).encode()
     yield _derived("metadata", source, "application/warc-fields", block)
-    text = plain_text(markup) if "html" in http.get("content-type", "html") else markup
+    text = plain_text(markup) if kind is None or "html" in kind else markup
     yield _derived("conversion", source, "text/plain; charset=UTF-8", text.encode("utf-8", "replace"))
 
 

@@ -258,3 +258,12 @@ def test_archive_records_round_trip(spark):
         assert r.block_digest == web_archive.digest(bytes(r.block)) and r.target_uri == "http://e.example/"
     assert bytes(rows["conversion"].block).decode() == "One two\nthree\ny"
     assert b"title: A & B\r\n" in bytes(rows["metadata"].block)
+
+
+def test_archived_pages_keep_text_after_an_open_head_and_repeated_headers():
+    page = b"<html><head><meta charset=utf-8><title>T</title><style>p {}</style><body><p>One</p><p>two</p></html>"
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n"
+    metadata, conversion = web_archive.derivatives(web_archive.Record({}, head + page))
+    assert conversion.block == b"One\ntwo"
+    assert b"http-header-set-cookie: a=1\r\nhttp-header-set-cookie: b=2\r\n" in metadata.block
+    assert web_archive.plain_text("<head><title>T</title><p>One") == "One"

@@ -127,7 +127,8 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Finds every run of at least ``passage_words`` equal words, and some of the shorter
     ones from ``ANCHOR_WORDS`` on.  Columns and odd rows are those of :func:`repeated_paragraphs`;
-    ``kept`` marks a run none of whose parts stands in a document with a smaller id.
+    ``kept`` marks a run whose words stand in no document with a smaller id.  A passage whose parts
+    first stand in different documents gives a run for each part.
     """
     if passage_words < ANCHOR_WORDS:
         raise ValueError(f"passage_words must be at least {ANCHOR_WORDS}")
@@ -139,7 +140,8 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     holding = holding.agg(F.count("*").alias("documents"), F.min("id").alias("first")).where("documents > 1")
     shared = anchors.join(holding, "anchor")
     in_order = Window.partitionBy("id").orderBy("word", "anchor")
-    apart = F.col("word") > F.lag("word").over(in_order) + ANCHOR_WORDS
+    # Where the first holder changes a new run starts, so that each part of a passage keeps a copy.
+    apart = (F.col("word") > F.lag("word").over(in_order) + ANCHOR_WORDS) | (F.col("first") != F.lag("first").over(in_order))
     shared = shared.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
     runs = shared.withColumn("run", F.sum("apart").over(in_order)).groupBy("id", "run")
     return runs.agg(

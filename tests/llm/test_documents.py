@@ -222,6 +222,15 @@ def test_runs_are_found_inside_paragraphs_and_across_line_breaks(spark):
     assert {r.doc_id for r in passages.repeated_runs(table(spark, texts)).collect()} == set(range(40))
 
 
+def test_each_part_of_a_repeated_passage_keeps_a_copy(spark):
+    passage = [f"word{i}" for i in range(300)]
+    texts = [" ".join(passage[:100]), " ".join(passage), " ".join(passage)]
+    left = [list(t) for t in texts]
+    for r in passages.repeated_runs(table(spark, texts)).where("not kept").collect():
+        left[r.doc_id][r.start : r.end] = " " * (r.end - r.start)
+    assert {w for t in left for w in "".join(t).split()} >= set(passage)
+
+
 def test_texts_of_large_buckets_are_compared_unless_one_class_holds_them(spark):
     sketched = spark.createDataFrame([(k, [1, 2, 3]) for k in range(12)] + [(k, [4]) for k in range(12, 30)], "copy_key int, bands array<bigint>")
     classes = spark.createDataFrame([(k, 0) for k in range(10)] + [(k, 12) for k in range(12, 30)], "node int, component int")

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.llm import decontamination, language_model, mixing, near_duplicates, passages, quality, secret_scan, toxicity
+from formline.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    passages,
+    quality,
+    secret_scan,
+    tokens,
+    toxicity,
+)
 
 # Sources by domain, and the weight of each branch among its siblings; others weigh 1.
 SOURCE_DOMAINS = {"crawl": [f"src{k}" for k in range(10)], "curated": [f"src{k}" for k in range(10, 20)]}
@@ -84,3 +96,19 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph of a passage that repeats across documents, with its class and whether it stays."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    The vocabulary is ``model_file``, or ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = tokens.read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", tokens.token_ids(F.col("text"), vocabulary).alias("ids"))
+    docs = docs.withColumn("decoded", tokens.text_of_ids(F.col("ids"), vocabulary))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

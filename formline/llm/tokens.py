@@ -71,11 +71,11 @@ class _Parts(dict):
         self.scores = {p: vocabulary.scores[i] for p, i in self.ids.items()}
         self.first_byte = vocabulary.first_byte
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
+        longer = [p for p in self.ids if len(p) > 1]
+        for piece in longer:
             self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.apart: dict[tuple[str, str], bool] = {}
-        longer = [p for p in self.ids if len(p) > 1]
         joining = "".join(re.escape(c) for c in sorted({c for p in longer for c in p} - {SPACE}))
         word = f"[{joining}]+" if joining else "(?!)"
         crossing = any(a != SPACE and b == SPACE for p in longer for a, b in zip(p, p[1:]))
@@ -101,24 +101,22 @@ class _Parts(dict):
         return known
 
     def __missing__(self, part: str) -> bytes:
-        last = [""] * (len(part) + 1)
+        last = ["", *part]  # A prefix ends in its last character unless a longer piece fits.
         remembered = self.apart.get
         for at, (piece, length) in self.automaton.iter(part):
-            if last[at + 1]:
-                continue
-            before = last[at + 1 - length]
-            if before or at + 1 == length:
+            if len(last[at + 1]) == 1:
+                before = last[at + 1 - length]
                 apart = remembered((before, piece))
                 if self.stay_apart(before, piece) if apart is None else apart:
                     last[at + 1] = piece
         found, at = [], len(part)
         while at:
-            if last[at]:
-                found.append(self.ids[last[at]])
-                at -= len(last[at])
-            else:  # A character without a piece is a part of its own.
-                found.extend(self.first_byte + b for b in reversed(part[at - 1].encode()))
-                at -= 1
+            piece = last[at]
+            if piece in self.ids:
+                found.append(self.ids[piece])
+            else:
+                found.extend(self.first_byte + b for b in reversed(piece.encode()))
+            at -= len(piece)
         value = array("i", reversed(found)).tobytes()
         if len(part) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_PARTS:

@@ -103,13 +103,13 @@ def model_save_reload(spark: SparkSession, data_dir: str, tolerance: float = 1e-
     Raises if any reloaded score differs from the pre-save score by more than
     ``tolerance`` (relative).
     """
-    ws = Workspace(spark, data_dir, "model_save_reload")
+    ws = Workspace(spark, data_dir, "model_save_reload", rebuild=("result_model", "goal_model"))
     before = models.score_goals(ws.fitted_goal_model, models.score_results(ws.fitted_result_model, ws.test))
     before = ws.store.publish_and_read(before.withColumn("actual", F.col("result")).select(*RELOAD_COLUMNS), "fitted_scores")
     fresh = spark.newSession()
     result_model = models.load(ws.result_model_path)
     goal_model = models.load(ws.goal_model_path)
-    test = fresh.read.parquet(ws.store.current_path("feature_table"))
+    test = fresh.read.parquet(ws.kept.current_path("feature_table"))
     test = split.labelled_rows(test, ws.split_date).filter(F.col("split") == "test")
     after = models.score_goals(goal_model, models.score_results(result_model, test))
     after = after.withColumn("actual", F.col("result")).select(*RELOAD_COLUMNS)
@@ -134,7 +134,7 @@ def result_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     Publishes the saved model, the classification report, the confusion
     matrix and the sample held-out match; returns baseline and model metrics.
     """
-    ws = Workspace(spark, data_dir, "result_model_training")
+    ws = Workspace(spark, data_dir, "result_model_training", rebuild=("result_model", "held_out_results"))
     ws.fit_models()
     held = ws.held_out_results
     ws.store.publish(metrics.classification_report(held), "classification_report")
@@ -154,7 +154,7 @@ def result_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the goal models end to end from the stored feature table."""
-    ws = Workspace(spark, data_dir, "goal_model_training")
+    ws = Workspace(spark, data_dir, "goal_model_training", rebuild=("goal_model", "held_out_goals"))
     ws.fit_models()
     held = ws.held_out_goals
     ws.store.publish(first_held_out(ws), "sample_held_out_match")

@@ -1,10 +1,11 @@
 """One run of the jobs over a folder of feed tables.
 
-Stages are computed on first use and published to the run's
-:class:`~formline.sources.store.TableStore`; every later stage reads the
-published copy, so lineage stays short, lost executors recompute from
-storage instead of from the raw feed, and the intermediate tables stay
-available for inspection.
+Stages are computed on first use and stored; every later stage reads the stored
+copy, so lineage stays short and lost executors recompute from storage instead
+of from the raw feed.  Tables and models that several jobs need are stored under
+the state of their input (``kept``): later jobs over the same input read them, and
+changed input gets new ones.  A job whose purpose is to build such a table or
+model names it in ``rebuild`` and replaces the stored one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from formline.config import FORM_WINDOW, SPLIT_DATE
 from formline.operators import form, matches
 from formline.sources import tables
-from formline.sources.store import TableStore
+from formline.sources.store import TableStore, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +37,45 @@ class Workspace:
         store: TableStore | None = None,
         split_date=SPLIT_DATE,
         window: int = FORM_WINDOW,
+        rebuild: tuple[str, ...] = (),
+        feed: DataFrame | None = None,
+        kept_in: str | None = None,
     ):
+        """``feed`` replaces the folder's feed, for instance by its lines up to a day; ``kept_in`` is the folder
+        for tables and models that outlast the run, by default one for all jobs in the cluster's shared folder."""
         self.spark = spark
         self.data_dir = data_dir
         self.store = store or TableStore.for_job(spark, job)
         self.split_date = split_date
         self.window = window
+        self.rebuild = rebuild
+        self.kept_in = kept_in or f"{shared_folder(spark)}/formline/kept"
+        if feed is not None:
+            self.feed = feed
         self.report: dict[str, int] = {}
 
+    # -- stored for later jobs --------------------------------------------------
+    @cached_property
+    def kept(self) -> TableStore:
+        """Tables and models built from this input with these settings."""
+        state = tables.state_of(self.feed, self.season_files)
+        return TableStore(self.spark, f"{self.kept_in}/{state}-{self.split_date:%Y%m%d}-{self.window}")
+
+    def is_kept(self, name: str) -> bool:
+        return name not in self.rebuild and self.kept.current_path(name) is not None
+
+    def _kept_table(self, name: str, build) -> DataFrame:
+        return self.kept.read(name) if self.is_kept(name) else self.kept.publish_and_read(build(), name)
+
+    def _kept_model(self, name: str, fit) -> str:
+        """Path of a saved model; the one-row table ``name`` names it once it is complete."""
+        from formline.operators import models
+
+        if not self.is_kept(name):
+            path = models.save(fit(), self.kept.new_path(f"{name}_files"))
+            self.kept.publish(self.spark.createDataFrame([(path,)], "path string"), name)
+        return self.kept.read(name).first()["path"]
+
     # -- inputs ---------------------------------------------------------------
     @cached_property
     def feed(self) -> DataFrame:
@@ -67,8 +99,8 @@ class Workspace:
 
     @cached_property
     def versions(self) -> DataFrame:
-        """Latest accepted version of every match identity, finished or not (published)."""
-        return self.store.publish_and_read(matches.latest_versions(self.classified), "match_versions")
+        """Latest accepted version of every match identity, finished or not (stored)."""
+        return self._kept_table("match_versions", lambda: matches.latest_versions(self.classified))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -81,7 +113,7 @@ class Workspace:
 
     def publish_match_table(self) -> DataFrame:
         """Write the match table as its own snapshot and return the stored copy."""
-        return self.store.publish_and_read(self.match_table, "match_table")
+        return self.kept.publish_and_read(self.match_table, "match_table")
 
     def match_table_report(self) -> dict[str, int]:
         """Lines read, lines rejected and matches kept (three small jobs, run on request)."""
@@ -98,8 +130,8 @@ class Workspace:
 
     @cached_property
     def feature_table(self) -> DataFrame:
-        """The feature table (published)."""
-        return self.store.publish_and_read(self.form.features, "feature_table")
+        """The feature table (stored)."""
+        return self._kept_table("feature_table", lambda: self.form.features)
 
     def feature_table_report(self) -> dict[str, int]:
         """Publishes the excluded date collisions and counts matches, usable and dropped matches."""
@@ -166,9 +198,7 @@ class Workspace:
     @cached_property
     def result_model_path(self) -> str:
         """Where the fitted result model is saved."""
-        from formline.operators import models
-
-        return models.save(self.fitted_result_model, self.store.new_path("result_model"))
+        return self._kept_model("result_model", lambda: self.fitted_result_model)
 
     @cached_property
     def fitted_goal_model(self):
@@ -181,9 +211,7 @@ class Workspace:
     @cached_property
     def goal_model_path(self) -> str:
         """Where the fitted goal-model bundle is saved."""
-        from formline.operators import models
-
-        return models.save(self.fitted_goal_model, self.store.new_path("goal_model"))
+        return self._kept_model("goal_model", lambda: self.fitted_goal_model)
 
     @cached_property
     def result_model(self):
@@ -206,7 +234,8 @@ class Workspace:
         """
         if "result_model_path" in self.__dict__ and "goal_model_path" in self.__dict__:
             return
-        _ = self.scaler, self.train_summary
+        if not (self.is_kept("result_model") and self.is_kept("goal_model")):
+            _ = self.scaler, self.train_summary
         with ThreadPoolExecutor(max_workers=2) as pool:
             jobs = [pool.submit(lambda: self.result_model_path), pool.submit(lambda: self.goal_model_path)]
             for job in jobs:
@@ -222,30 +251,31 @@ class Workspace:
     def _held_out(self, scored_by, name: str) -> DataFrame:
         from formline.operators.split import with_goal_labels
 
-        scored = scored_by(with_goal_labels(self.test))
-        return self.store.publish_and_read(scored.withColumn("actual", F.col("result")), name)
+        return self._kept_table(
+            name, lambda: scored_by(with_goal_labels(self.test)).withColumn("actual", F.col("result"))
+        )
 
     @cached_property
     def held_out_results(self) -> DataFrame:
-        """Test rows scored by the result model only, with goal labels (published)."""
+        """Test rows scored by the result model only, with goal labels (stored)."""
         from formline.operators import models
 
         return self._held_out(lambda df: models.score_results(self.result_model, df), "held_out_results")
 
     @cached_property
     def held_out_goals(self) -> DataFrame:
-        """Test rows scored by the goal models only, with goal labels (published)."""
+        """Test rows scored by the goal models only, with goal labels (stored)."""
         from formline.operators import models
 
         return self._held_out(lambda df: models.score_goals(self.goal_model, df), "held_out_goals")
 
     @cached_property
     def held_out(self) -> DataFrame:
-        """Test rows scored by both models, with goal labels (published)."""
+        """Test rows scored by both models, with goal labels (stored)."""
         return self._held_out(self.score, "held_out_scores")
 
     # -- fixtures -------------------------------------------------------------
     @cached_property
     def latest(self) -> DataFrame:
-        """Each team's latest home and away feature-row snapshot (published)."""
-        return self.store.publish_and_read(form.latest_venue_snapshots(self.feature_table), "latest_venue_form")
+        """Each team's latest home and away feature-row snapshot (stored)."""
+        return self._kept_table("latest_venue_form", lambda: form.latest_venue_snapshots(self.feature_table))

@@ -7,9 +7,11 @@ per line).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Feed columns the match table needs.
 FEED_MATCH_COLUMNS = (
@@ -68,3 +70,17 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def state_of(feed: DataFrame, season_files: DataFrame) -> str:
+    """A name for the content that the match table is built from; any changed, added or repeated line changes it.
+
+    One aggregate over the needed columns; the order of rows and files doesn't matter.
+    """
+    parts = []
+    for df in (feed.select(*FEED_MATCH_COLUMNS), season_files.select("delivery_id", "header_columns")):
+        # Hashes skip nulls, so a number says which columns are null.  Two independent sums, exact as decimals.
+        nulls = sum((F.col(c).isNull().cast("int") * 2**i for i, c in enumerate(df.columns)), F.lit(0))
+        sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *df.columns).cast("decimal(20,0)")) for seed in (1, 2)]
+        parts += list(df.agg(F.count(F.lit(1)), *sums).first())
+    return hashlib.sha256(repr([str(p) for p in parts]).encode()).hexdigest()[:24]

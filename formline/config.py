@@ -24,6 +24,9 @@ SPLIT_DATE = _dt.date(2023, 8, 1)
 # Default "as of" date for current-form snapshots (end of the delivered feed).
 DEFAULT_AS_OF = _dt.date(2026, 1, 15)
 
+# The season whose matches are still being played.
+CURRENT_SEASON = "2025_2026"
+
 # Seasons start on 1 August.
 SEASON_START_MONTH = 8
 

@@ -19,6 +19,7 @@ Plan shape (one scan of the match table):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -147,6 +148,27 @@ def form_by_match(form_rows: DataFrame) -> DataFrame:
     )
 
 
+def forms_by_window(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """One row per match, with ``forms``: for each ``n`` of ``windows`` the eight features over ``n`` team rows.
+
+    All windows share one shuffle by team; only their frames differ.
+    """
+    sums = {}
+    for n in windows:
+        overall = Window.partitionBy("team").orderBy("match_date").rowsBetween(-n, -1)
+        venue = Window.partitionBy("team", "is_home").orderBy("match_date").rowsBetween(-n, -1)
+        sums |= {f"{c}_{n}": _last_n(c, overall, n) for c in ("points", "goals_for", "goals_against")}
+        sums[f"venue_points_{n}"] = _last_n("points", venue, n)
+    rows = rows.withColumns(sums)
+    sources = [(v, side) for v in ("points", "goals_for", "goals_against", "venue_points") for side in (1, 0)]
+    values = [_side(side, f"{v}_{n}").alias(f"f{n}_{i}") for n in windows for i, (v, side) in enumerate(sources)]
+    forms = [
+        F.struct(F.lit(n).alias("n"), *(F.col(f"f{n}_{i}").alias(f) for i, f in enumerate(FEATURES))) for n in windows
+    ]
+    by_match = rows.groupBy(*MATCH_KEY, "match_date", "result").agg(*values)
+    return by_match.select(*MATCH_KEY, "match_date", "result", F.array(*forms).alias("forms"))
+
+
 def complete(by_match: DataFrame) -> F.Column:
     """Both sides named and all eight features present."""
     cond = F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
@@ -213,7 +235,7 @@ class FormBuild:
         colliding = self.flagged.filter(~null_side & F.col("collides")).select(
             *cols, F.lit("collision").alias("reason")
         )
-        full = F.lit(5)
+        full = F.lit(self.n)
         reason = (
             F.when((F.col("home_prior_rows") < full) | (F.col("home_prior_venue_rows") < full), "home_history")
             .when((F.col("away_prior_rows") < full) | (F.col("away_prior_venue_rows") < full), "away_history")

@@ -32,6 +32,7 @@ from formline.operators.split import scale_of
 
 RESULT_PREFIX = "rz"
 GOAL_PREFIX = "gz"
+BOTH_SCORE_PREFIX = "bz"
 
 
 def _double(x: float) -> str:
@@ -104,6 +105,33 @@ def fit_goal_models(train: DataFrame, stats, mean_home: float, mean_away: float,
     return pipe.fit(train)
 
 
+def fit_both_score_model(train: DataFrame, stats, n_rows: int, tol: float = 1e-10, max_iter: int = 1000) -> PipelineModel:
+    """Fit scaling plus a two-class logistic regression of ``btts`` on training rows, penalised like the result model."""
+    if n_rows <= 0:
+        raise ValueError("no training rows for the both-teams-to-score model")
+    lr = LogisticRegression(
+        featuresCol=f"{BOTH_SCORE_PREFIX}_vector",
+        labelCol="btts",
+        predictionCol="btts_predicted",
+        probabilityCol="btts_probability",
+        rawPredictionCol="btts_raw",
+        family="binomial",
+        regParam=1.0 / n_rows,
+        standardization=False,
+        maxIter=max_iter,
+        tol=tol,
+    )
+    stages = [scaling_stage(stats, BOTH_SCORE_PREFIX), _assembler(BOTH_SCORE_PREFIX, len(FEATURES)), lr]
+    return Pipeline(stages=stages).fit(train.select("btts", *FEATURES))
+
+
+def score_both_score(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``p_btts``, the probability that both teams score, and ``btts_call``, true above one half."""
+    p = F.get(vector_to_array(F.col("btts_probability")), 1)
+    scored = model.transform(df).withColumn("p_btts", F.coalesce(p, F.lit(0.0)))
+    return scored.select(*df.columns, "p_btts", (F.col("p_btts") > 0.5).alias("btts_call"))
+
+
 def result_coefficients(model: PipelineModel) -> list[tuple[str, str, float]]:
     """(class, term, coefficient) rows; intercepts centred to sum to zero."""
     lr = model.stages[-1]

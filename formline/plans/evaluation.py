@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.functions.decisions import SCENARIOS, TIERS
+from formline.functions.decisions import SCENARIOS, TIERS, predicted_class
 from formline.operators import metrics, split
 from formline.operators.decisions import with_decisions
+from formline.operators.matches import MATCH_KEY, classify_lines
 from formline.plans.training import KEY
 from formline.plans.workspace import Workspace
+from formline.sources import tables
 
 HELD_OUT_DECISION_COLUMNS = (
     *KEY, "actual", "prediction", "p_home", "p_draw", "p_away", "exp_home", "exp_away", "exp_total",
@@ -96,3 +98,41 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_goals_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per half-goal band of expected total: mean actual total and over 2.5 share."""
     return metrics.expected_goal_bands(Workspace(spark, data_dir, "expected_goals_calibration").held_out_goals)
+
+
+ODDS = ("odds_away", "odds_draw", "odds_home")
+IMPLIED = ("implied_away", "implied_draw", "implied_home")
+
+
+def odds_implied_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result model's held-out probabilities beside those of the market's odds, per division and overall.
+
+    The inverse odds add up to more than 1; dividing by their sum takes the bookmakers' margin out.
+    """
+    ws = Workspace(spark, data_dir, "odds_implied_baseline")
+    lines = classify_lines(tables.match_feed(spark, data_dir, (*tables.FEED_MATCH_COLUMNS, *ODDS)), ws.season_files)
+    latest = F.max_by(F.struct(*ODDS), F.when(F.col("reject_reason").isNull(), F.struct("loaded_at", "line_no")))
+    odds = lines.groupBy(*MATCH_KEY).agg(latest.alias("o")).select(*MATCH_KEY, "o.*")
+    held = ws.held_out_results.join(odds, list(MATCH_KEY), "left")
+    usable = [F.coalesce((F.col(o) > 1) & (F.col(o) < float("inf")), F.lit(False)) for o in ODDS]
+    held = held.withColumn("priced", usable[0] & usable[1] & usable[2])
+    counts = held.rollup("div").agg(F.count(F.lit(1)).alias("rows"), F.count_if("priced").alias("priced"))
+    priced = held.where("priced")
+    total = sum((1 / F.col(o) for o in ODDS), F.lit(0.0))
+    priced = priced.withColumns({i: 1 / F.col(o) / total for i, o in zip(IMPLIED, ODDS)})
+    # Compared by the odds themselves, so that equal odds are ties.
+    priced = priced.withColumn("odds_predicted", predicted_class(*(-F.col(o) for o in ODDS)))
+    result = counts
+    for name, predicted, given in (
+        ("model", "predicted", metrics.given_to_actual()),
+        ("odds", "odds_predicted", metrics.given_to_actual(*IMPLIED)),
+    ):
+        scores = metrics.accuracy_and_f1(priced, ["div"], rollup=True, predicted=predicted)
+        loss = priced.rollup("div").agg(metrics.log_loss(given).alias(f"{name}_log_loss"))
+        for part in (scores.select("div", F.col("accuracy").alias(f"{name}_accuracy"), F.col("macro_f1").alias(f"{name}_macro_f1")), loss):
+            part = part.withColumnRenamed("div", "d")
+            result = result.join(part, F.col("div").eqNullSafe(F.col("d")), "left").drop("d")
+    # Without test rows there is no overall row either.
+    return result.where("rows > 0").select(
+        "div", "rows", "priced", "model_accuracy", "odds_accuracy", "model_macro_f1", "odds_macro_f1", "model_log_loss", "odds_log_loss"
+    )

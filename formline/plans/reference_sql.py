@@ -370,3 +370,27 @@ TEAM_NAME_VARIANTS_SQL = "WITH " + _CLASSIFIED_LINES + """, sides AS (
 keyed AS (SELECT lower(trim(nfc_normalize(team))) AS name_key, team, matches FROM counts)
 SELECT name_key, team, matches FROM keyed
 WHERE name_key IN (SELECT name_key FROM keyed GROUP BY name_key HAVING count(*) >= 2)"""
+
+DIVISION_FORM_TABLE_SQL = "WITH " + _FORM + """, sides AS (
+  SELECT div, season, match_date, home_team AS team, home_goals AS gf, away_goals AS ga,
+         CASE result WHEN 'H' THEN 3 WHEN 'D' THEN 1 WHEN 'A' THEN 0 END AS p
+  FROM dated WHERE home_team IS NOT NULL
+  UNION ALL
+  SELECT div, season, match_date, away_team, away_goals, home_goals,
+         CASE result WHEN 'H' THEN 0 WHEN 'D' THEN 1 WHEN 'A' THEN 3 END
+  FROM dated WHERE away_team IS NOT NULL
+), tables AS (
+  SELECT d.div, d.season, d.match_date, t.team, count(s.team) AS played,
+         count(*) FILTER (s.p = 3) AS won, count(*) FILTER (s.p = 1) AS drawn, count(*) FILTER (s.p = 0) AS lost,
+         CAST(coalesce(sum(s.gf), 0) AS BIGINT) AS goals_for, CAST(coalesce(sum(s.ga), 0) AS BIGINT) AS goals_against,
+         CAST(coalesce(sum(s.p), 0) AS BIGINT) AS points
+  FROM (SELECT DISTINCT div, season, match_date FROM sides) d
+  JOIN (SELECT DISTINCT div, season, team FROM sides) t USING (div, season)
+  LEFT JOIN sides s ON s.div = d.div AND s.season = d.season AND s.team = t.team AND s.match_date <= d.match_date
+  GROUP BY ALL
+)
+SELECT div, season, match_date, team,
+       CAST(rank() OVER (PARTITION BY div, season, match_date ORDER BY points DESC, goals_for - goals_against DESC) AS INT) AS position,
+       played, won, drawn, lost, goals_for, goals_against, goals_for - goals_against AS goal_difference, points,
+       max(played) OVER (PARTITION BY div, season, match_date) - played AS games_behind
+FROM tables"""

@@ -179,3 +179,10 @@ def goal_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out expected totals of the Poisson goal models, for a check against a constant prediction."""
     ws = Workspace(spark, data_dir, "goal_model_quality")
     return ws.held_out_goals.select(*KEY, "exp_total")
+
+
+def btts_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the both-teams-to-score model, and predict every held-out match."""
+    ws = Workspace(spark, data_dir, "btts_model_training", rebuild=("both_score_model",))
+    scored = models.score_both_score(ws.both_score_model, split.with_goal_labels(ws.test))
+    return scored.select(*KEY, "match_date", "p_btts", "btts_call", "btts")

@@ -225,6 +225,18 @@ class Workspace:
 
         return models.load(self.goal_model_path)
 
+    @cached_property
+    def both_score_model(self):
+        """The both-teams-to-score model, fitted on the training rows and saved."""
+        from formline.operators import models
+        from formline.operators.split import with_goal_labels
+
+        def fit():
+            stats, n = self.scaler, self.train_summary["n"]
+            return self._fit(lambda rows: models.fit_both_score_model(with_goal_labels(rows), stats, n))
+
+        return models.load(self._kept_model("both_score_model", fit))
+
     def fit_models(self) -> None:
         """Fit the result model and the goal bundle concurrently.
 

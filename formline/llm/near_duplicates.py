@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -144,32 +144,84 @@ def candidate_pairs(members: DataFrame, hubs: int = HUBS) -> DataFrame:
     return met.select(F.least("copy_key", "hub").alias("a"), F.greatest("copy_key", "hub").alias("b")).distinct()
 
 
-def unsettled_pairs(members: DataFrame, classes: DataFrame, hubs: int = HUBS) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that only meet in large buckets and are not in one class yet.
+def _largest_partner(shared: Column, size: Column, similarity: float) -> Column:
+    """The most elements that a similar set can have if at most ``shared`` of ``size`` are in both.
 
-    Texts of one class need no further comparison.  The others must share two
-    of the large buckets, as similar texts do: a bucket that a common phrase has
-    filled falls apart into small ones.
+    Sets of a and b elements with a similarity of s share (a + b) * s / (1 + s).
+    """
+    return F.floor(shared * ((1 + similarity) / similarity) + 1e-6) - size
+
+
+def _partner_sizes(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``(copy_key, size, largest)``: the number of shingles, and the most that a similar one of ``texts`` can have.
+
+    Shingles that no other text has cannot be shared.
+    """
+    sets = sets.join(texts.select("copy_key").distinct(), "copy_key")
+    holders = sets.select("copy_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.count("*").alias("holders"), F.min("copy_key").alias("holder")).where("holders = 1")
+    own = own.groupBy(F.col("holder").alias("copy_key")).agg(F.count("*").alias("own"))
+    size = F.size("shingles")
+    largest = _largest_partner(size - F.coalesce("own", F.lit(0)), size, similarity)
+    return sets.join(own, "copy_key", "left").select("copy_key", size.alias("size"), largest.alias("largest"))
+
+
+def unsettled_texts(members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY, hubs: int = HUBS) -> DataFrame:
+    """``(meeting, copy_key, size, largest, class)`` of texts in large buckets that may resemble one of another class.
+
+    Similar texts share two of the large buckets, and each two buckets are a
+    meeting: a bucket that a common phrase has filled falls apart into small ones.
     """
     large = members.where(F.col("size") > hubs + 1).join(classes, F.col("copy_key") == F.col("node"), "left")
     large = large.select("copy_key", "bucket", F.coalesce("component", "copy_key").alias("class"))
     mixed_buckets = large.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
     texts = large.join(mixed_buckets, "bucket", "left_semi").groupBy("copy_key", "class")
-    texts = texts.agg(F.array_sort(F.collect_list("bucket")).alias("buckets"))
+    texts = written(texts.agg(F.array_sort(F.collect_list("bucket")).alias("buckets")), "unsettled-texts")
+    texts = texts.join(_partner_sizes(texts, sets, similarity), "copy_key")
     two = F.expr("flatten(transform(buckets, (x, i) -> transform(slice(buckets, i + 2, size(buckets)), y -> xxhash64(x, y))))")
-    texts = texts.select("copy_key", "class", F.explode(two).alias("meeting"))
-    spread = texts.groupBy("meeting").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
-    texts = written(texts.join(spread, "meeting", "left_semi"), "unsettled")
-    a = texts.select("meeting", F.col("copy_key").alias("a"), F.col("class").alias("x"))
-    b = texts.select("meeting", F.col("copy_key").alias("b"), F.col("class").alias("y"))
-    return a.join(b, "meeting").where("a < b and x != y").select("a", "b").distinct()
+    texts = texts.select("copy_key", "size", "largest", "class", F.explode(two).alias("meeting"))
+    for _ in range(2):
+        # The smallest text of a meeting decides who can have a partner there.
+        group = texts.groupBy("meeting").agg(F.min("size").alias("least"), F.min("class").alias("x"), F.max("class").alias("y"))
+        texts = texts.join(group.where("x != y"), "meeting").where("least <= largest").drop("least", "x", "y")
+        texts = written(texts, "unsettled")
+    return texts
+
+
+def unsettled_pairs(
+    members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY, hubs: int = HUBS
+) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that only meet in large buckets, are not in one class yet and may be similar.
+
+    Texts of one class need no further comparison.  Texts that were each changed
+    too much in their own way to resemble any other one make no pairs, nor do
+    those with too much that nobody in the largest class of a meeting has: so
+    neither many loners nor a few strangers in a large group make many pairs.
+    """
+    texts = unsettled_texts(members, classes, sets, similarity, hubs)
+    crowds = texts.groupBy("meeting", "class").agg(F.count("*").alias("n")).groupBy("meeting")
+    texts = written(texts.join(crowds.agg(F.max_by("class", F.struct("n", "class")).alias("crowd")), "meeting"), "unsettled")
+    crowd, others = texts.where("class = crowd"), texts.where("class != crowd")
+    known = crowd.select("copy_key", "crowd").distinct().join(sets, "copy_key")
+    known = known.select("crowd", F.explode("shingles").alias("shingle")).distinct()
+    strangers = others.select("copy_key", "crowd").distinct().join(sets, "copy_key")
+    shared = strangers.select("copy_key", "crowd", F.explode("shingles").alias("shingle")).join(known, ["crowd", "shingle"])
+    shared = shared.groupBy("copy_key", "crowd").agg(F.count("*").alias("shared"))
+    near = others.join(shared, ["copy_key", "crowd"]).withColumn("largest", _largest_partner(F.col("shared"), F.col("size"), similarity))
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        b = b.select("meeting", *(F.col(c).alias(f"{c}_b") for c in ("copy_key", "size", "largest", "class")))
+        pairs = a.join(b, "meeting").where("class != class_b and size <= largest_b and size_b <= largest")
+        return pairs.select(F.least("copy_key", "copy_key_b").alias("a"), F.greatest("copy_key", "copy_key_b").alias("b"))
+
+    return met(near, crowd).union(met(others, others)).distinct()
 
 
 def text_classes(members: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(node, component, links)`` of every text similar to another one of its buckets."""
     links = written(similar_pairs(pairs, sets, similarity), "similar")
     classes = connected_components(links)
-    more = written(similar_pairs(unsettled_pairs(members, classes), sets, similarity), "similar")
+    more = written(similar_pairs(unsettled_pairs(members, classes, sets, similarity), sets, similarity), "similar")
     if not more.isEmpty():
         links = links.union(more).distinct()
         classes = connected_components(links)

@@ -53,6 +53,38 @@ def test_near_duplicates_group_copies_and_edits(spark):
     assert near_duplicates.duplicate_groups(table(spark, texts).limit(0)).count() == 0
 
 
+def test_groups_equal_those_of_comparing_all_texts(spark):
+    # Families of copies, each edited in its own way or in a way that part of the family shares.
+    pick, texts = random.Random(6), []
+    for family in range(4):
+        base = prose(100 + family, 80).split()
+        branches = [base, [*base[:40], *prose(200 + family, 9).split(), *base[49:]]]
+        for k in range(60):
+            words = list(branches[k % 2])
+            for _ in range(pick.choice([0, 1, 1, 2, 3, 4])):
+                words[pick.randrange(80)] = prose(1000 * family + k, 1)
+            texts.append(" ".join(words[: pick.choice([80, 80, 76])]))
+
+    def shingles(text):
+        w = text.split()
+        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                group[max(root(i), root(j))] = min(root(i), root(j))
+    found = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(table(spark, texts)).collect()}
+    assert found == {i: root(i) for i in range(len(texts))}
+    assert len(set(found.values())) > 20
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     with np.errstate(over="ignore"):
         x = near_duplicates.mixed(np.arange(1, 301, dtype=np.uint64))
@@ -234,7 +266,9 @@ def test_each_part_of_a_repeated_passage_keeps_a_copy(spark):
 def test_texts_of_large_buckets_are_compared_unless_one_class_holds_them(spark):
     sketched = spark.createDataFrame([(k, [1, 2, 3]) for k in range(12)] + [(k, [4]) for k in range(12, 30)], "copy_key int, bands array<bigint>")
     classes = spark.createDataFrame([(k, 0) for k in range(10)] + [(k, 12) for k in range(12, 30)], "node int, component int")
-    pairs = near_duplicates.unsettled_pairs(near_duplicates.bucket_members(sketched), classes)
+    members = near_duplicates.bucket_members(sketched)
+    sets = sketched.select("copy_key", F.expr("array(1L, 2L, 3L, 4L, 5L) as shingles"))
+    pairs = near_duplicates.unsettled_pairs(members, classes, sets)
     assert sorted(map(tuple, pairs.collect())) == sorted([(a, b) for a in range(10) for b in (10, 11)] + [(10, 11)])
 
 

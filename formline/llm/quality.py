@@ -85,11 +85,17 @@ class QualityModel:
         random = np.random.default_rng(SEED)
         directions = random.normal(size=(x.shape[1], COSINES)) / WIDTH
         phase = random.uniform(0, 2 * np.pi, COSINES)
-        z = np.cos(np.clip((x - self.mean) / self.scale, -8, 8) @ directions + phase) * np.sqrt(2 / COSINES)
-        return np.column_stack((z, np.ones(len(x))))
+        angle = np.tile(phase, (len(x), 1))
+        # Added one statistic at a time: a matrix product may round a row differently in another batch.
+        for column, direction in zip(np.clip((x - self.mean) / self.scale, -8, 8).T, directions):
+            angle += column[:, None] * direction
+        return np.column_stack((np.cos(angle) * np.sqrt(2 / COSINES), np.ones(len(x))))
+
+    def raw_scores(self, x: np.ndarray) -> np.ndarray:
+        return (self.cosines(x) * self.weights).sum(axis=1)
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        return np.interp(self.cosines(x) @ self.weights, self.raw, self.probability)
+        return np.interp(self.raw_scores(x), self.raw, self.probability)
 
 
 def monotone(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -132,7 +138,7 @@ def _raw_scores(model: QualityModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, good = _matrix(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(model.cosines(x) @ model.weights), pa.array(good)], names=["raw", "good"])
+            yield pa.RecordBatch.from_arrays([pa.array(model.raw_scores(x)), pa.array(good)], names=["raw", "good"])
 
     return score, "raw double, good double"
 

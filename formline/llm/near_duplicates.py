@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -144,77 +144,88 @@ def candidate_pairs(members: DataFrame, hubs: int = HUBS) -> DataFrame:
     return met.select(F.least("copy_key", "hub").alias("a"), F.greatest("copy_key", "hub").alias("b")).distinct()
 
 
-def _largest_partner(shared: Column, size: Column, similarity: float) -> Column:
-    """The most elements that a similar set can have if at most ``shared`` of ``size`` are in both.
+def unsettled_texts(members: DataFrame, classes: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """``(copy_key, class, hub, hub_class)``: texts of large buckets that hold several classes, each with a hub to compare with.
 
-    Sets of a and b elements with a similarity of s share (a + b) * s / (1 + s).
+    The hub is the best connected text of the class that the bucket's best connected
+    text belongs to, so the buckets of a large group share one.
     """
-    return F.floor(shared * ((1 + similarity) / similarity) + 1e-6) - size
-
-
-def _partner_sizes(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``(copy_key, size, largest)``: the number of shingles, and the most that a similar one of ``texts`` can have.
-
-    Shingles that no other text has cannot be shared.
-    """
-    sets = sets.join(texts.select("copy_key").distinct(), "copy_key")
-    holders = sets.select("copy_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = holders.agg(F.count("*").alias("holders"), F.min("copy_key").alias("holder")).where("holders = 1")
-    own = own.groupBy(F.col("holder").alias("copy_key")).agg(F.count("*").alias("own"))
-    size = F.size("shingles")
-    largest = _largest_partner(size - F.coalesce("own", F.lit(0)), size, similarity)
-    return sets.join(own, "copy_key", "left").select("copy_key", size.alias("size"), largest.alias("largest"))
-
-
-def unsettled_texts(members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY, hubs: int = HUBS) -> DataFrame:
-    """``(meeting, copy_key, size, largest, class)`` of texts in large buckets that may resemble one of another class.
-
-    Similar texts share two of the large buckets, and each two buckets are a
-    meeting: a bucket that a common phrase has filled falls apart into small ones.
+    reach = members.groupBy("copy_key").agg(F.sum("size").alias("reach"))
+    large = members.where(F.col("size") > hubs + 1).join(reach, "copy_key")
+    large = large.join(classes, F.col("copy_key") == F.col("node"), "left")
+    large = written(large.select("copy_key", "bucket", "reach", F.coalesce("component", "copy_key").alias("class")), "large")
+    order = F.struct(-F.col("reach"), "copy_key")
+    best = large.groupBy("class").agg(F.min_by("copy_key", order).alias("hub")).withColumnRenamed("class", "hub_class")
+    several = large.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.min_by("class", order).alias("hub_class"))
+    met = large.join(several.where("x != y"), "bucket").select("copy_key", "class", "hub_class").distinct()
+    return met.join(best, "hub_class").select("copy_key", "class", "hub", "hub_class")
+
+
+def unsettled_marks(texts: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(hub, mark, copy_key, class, size, apart, shared, far, near_side)``: what sets a text apart from its hub, as far as needed.
+
+    Let D be the shingles that either a text or its hub has alone: ``apart`` of
+    them, of which other texts of the hub have ``shared`` in their D too.  Two texts
+    differ by what only one of their D holds, so similar ones share much of D.  Those
+    both similar to the hub are in its class already.  If one is ``far`` from it,
+    the other shares more than half of its own D with that one.  With all D in one
+    order, the first shared shingle then stands early in both: only the
+    beginnings are returned, and ``near_side`` marks the shorter one that suffices
+    for the partner of a far text.  Rare shingles come first, so that few texts meet.
     """
-    large = members.where(F.col("size") > hubs + 1).join(classes, F.col("copy_key") == F.col("node"), "left")
-    large = large.select("copy_key", "bucket", F.coalesce("component", "copy_key").alias("class"))
-    mixed_buckets = large.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
-    texts = large.join(mixed_buckets, "bucket", "left_semi").groupBy("copy_key", "class")
-    texts = written(texts.agg(F.array_sort(F.collect_list("bucket")).alias("buckets")), "unsettled-texts")
-    texts = texts.join(_partner_sizes(texts, sets, similarity), "copy_key")
-    two = F.expr("flatten(transform(buckets, (x, i) -> transform(slice(buckets, i + 2, size(buckets)), y -> xxhash64(x, y))))")
-    texts = texts.select("copy_key", "size", "largest", "class", F.explode(two).alias("meeting"))
-    for _ in range(2):
-        # The smallest text of a meeting decides who can have a partner there.
-        group = texts.groupBy("meeting").agg(F.min("size").alias("least"), F.min("class").alias("x"), F.max("class").alias("y"))
-        texts = texts.join(group.where("x != y"), "meeting").where("least <= largest").drop("least", "x", "y")
-        texts = written(texts, "unsettled")
-    return texts
+    hubs = sets.select(F.col("copy_key").alias("hub"), F.col("shingles").alias("known"))
+    texts = texts.join(sets, "copy_key").join(hubs, "hub").select(
+        "hub", "copy_key", "class", F.size("shingles").alias("size"), F.size("known").alias("hub_size"),
+        F.array_except("shingles", "known").alias("added"), F.array_except("known", "shingles").alias("missing"),
+    )
+    texts = written(texts, "apart")
+    held = texts.select("hub", "copy_key", F.explode(F.concat("added", "missing")).alias("mark")).groupBy("hub", "mark")
+    held = held.agg(F.count("*").alias("n"), F.min("copy_key").alias("copy_key"))
+    own = held.where("n = 1").groupBy("hub", "copy_key").agg(F.count("*").alias("own"))
+    # Shingles that an eighth of a hub's texts have in D are at most eight times as many as the mean D has.
+    common = held.join(texts.groupBy("hub").agg(F.count("*").alias("texts")), "hub").where("n > 1 and n * 8 > texts")
+    common = common.groupBy("hub").agg(F.array_sort(F.collect_list(F.struct("n", "mark"))).alias("common"))
+    texts = texts.join(own, ["hub", "copy_key"], "left").join(common, "hub", "left")
+    common = F.coalesce(F.col("common.mark"), F.expr("cast(array() as array<bigint>)"))
+    marks = F.concat("added", "missing")
+    rare_first = F.concat(F.array_sort(F.array_except("added", common)), F.array_sort(F.array_except("missing", common)), F.array_intersect(common, marks))
+    in_both = F.col("size") - F.size("added")
+    apart = F.size("added") + F.size("missing")
+    # Similar sets of a and b elements differ by at most (a + b) * (1 - s) / (1 + s), and b is at most a / s.
+    least = F.greatest(F.lit(1), F.ceil(apart - F.col("size") * ((1 - similarity) / similarity) - 1e-6))
+    half = F.floor((apart + (F.col("hub_size") - F.col("size")) * ((1 - similarity) / (1 + similarity))) / 2) + 1
+    texts = texts.select(
+        "hub", "copy_key", "class", "size", apart.alias("apart"), (apart - F.coalesce("own", F.lit(0))).alias("shared"),
+        (in_both < similarity * (F.col("size") + F.col("hub_size") - in_both)).alias("far"),
+        least.alias("least"), F.greatest(least, half).alias("least_near"), rare_first.alias("marks"),
+    ).where("shared >= if(far, least, least_near)")
+    length = F.col("apart") + 1 - F.when(F.col("far"), F.col("least")).otherwise(F.col("least_near"))
+    marks = texts.select("*", F.posexplode(F.slice("marks", F.lit(1), length.cast("int"))).alias("place", "mark"))
+    near_side = (F.col("place") <= F.col("apart") - F.col("least_near")).alias("near_side")
+    return marks.select("hub", "mark", "copy_key", "class", "size", "apart", "shared", "far", near_side)
 
 
 def unsettled_pairs(
     members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY, hubs: int = HUBS
 ) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that only meet in large buckets, are not in one class yet and may be similar.
+    """Distinct pairs ``(a, b)`` that meet in a large bucket, are not in one class yet and may be similar.
 
-    Texts of one class need no further comparison.  Texts that were each changed
-    too much in their own way to resemble any other one make no pairs, nor do
-    those with too much that nobody in the largest class of a meeting has: so
-    neither many loners nor a few strangers in a large group make many pairs.
+    Texts are compared only if they were changed alike, so neither many loners nor a
+    few strangers in a large group make many pairs.
     """
-    texts = unsettled_texts(members, classes, sets, similarity, hubs)
-    crowds = texts.groupBy("meeting", "class").agg(F.count("*").alias("n")).groupBy("meeting")
-    texts = written(texts.join(crowds.agg(F.max_by("class", F.struct("n", "class")).alias("crowd")), "meeting"), "unsettled")
-    crowd, others = texts.where("class = crowd"), texts.where("class != crowd")
-    known = crowd.select("copy_key", "crowd").distinct().join(sets, "copy_key")
-    known = known.select("crowd", F.explode("shingles").alias("shingle")).distinct()
-    strangers = others.select("copy_key", "crowd").distinct().join(sets, "copy_key")
-    shared = strangers.select("copy_key", "crowd", F.explode("shingles").alias("shingle")).join(known, ["crowd", "shingle"])
-    shared = shared.groupBy("copy_key", "crowd").agg(F.count("*").alias("shared"))
-    near = others.join(shared, ["copy_key", "crowd"]).withColumn("largest", _largest_partner(F.col("shared"), F.col("size"), similarity))
-
-    def met(a: DataFrame, b: DataFrame) -> DataFrame:
-        b = b.select("meeting", *(F.col(c).alias(f"{c}_b") for c in ("copy_key", "size", "largest", "class")))
-        pairs = a.join(b, "meeting").where("class != class_b and size <= largest_b and size_b <= largest")
-        return pairs.select(F.least("copy_key", "copy_key_b").alias("a"), F.greatest("copy_key", "copy_key_b").alias("b"))
-
-    return met(near, crowd).union(met(others, others)).distinct()
+    texts = written(unsettled_texts(members, classes, hubs), "unsettled-texts")
+    marks = written(unsettled_marks(texts, sets, similarity), "marks")
+    several = marks.groupBy("hub", "mark").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
+    marks = written(marks.join(several, ["hub", "mark"], "left_semi"), "shared-marks")
+    partner = marks.where("near_side").select("hub", "mark", *(F.col(c).alias(f"{c}_b") for c in ("copy_key", "class", "size", "apart", "shared")))
+    alike = F.least("size", "size_b") >= similarity * F.greatest("size", "size_b")
+    differ = (F.col("size") + F.col("size_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    enough = 2 * F.least("shared", "shared_b") >= F.col("apart") + F.col("apart_b") - differ
+    pairs = marks.where("far").join(partner, ["hub", "mark"]).where((F.col("class") != F.col("class_b")) & alike & enough)
+    pairs = pairs.select(F.least("copy_key", "copy_key_b").alias("a"), F.greatest("copy_key", "copy_key_b").alias("b"))
+    # A text may be similar to the hub of a bucket that it was not in.
+    hub = texts.where("class != hub_class").select(F.least("copy_key", "hub").alias("a"), F.greatest("copy_key", "hub").alias("b"))
+    return pairs.union(hub).distinct()
 
 
 def text_classes(members: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -76,7 +76,7 @@ def mixture(
     large as the corpus.  A leaf never exceeds its budget and stops at the
     first document that would.  Texts without words cost nothing and follow their leaf's
     order.  Rows repeated under one id are selected together.  A branch of
-    weight 0 gives nothing.
+    weight 0 gives nothing.  A column ``copies`` of ``docs`` is replaced.
     """
     names = list(levels)
     inner = {name: f"__level_{k}" for k, name in enumerate(names)}
@@ -110,10 +110,10 @@ def mixture(
     plan = budgets.join(last, paths, "left").join(cut, paths, "left")
     # Without a last stretch the whole partial epoch fits, which a full epoch has already counted.
     plan = plan.select(*paths, "epochs", F.coalesce("cut", F.when(F.col("stretch") > -(1 << (_STRETCH_BITS - 1)), before)).alias("cut"))
-    plan = written(plan, "plan")
+    plan = written(plan.select(*paths, F.col("epochs").alias("__epochs"), F.col("cut").alias("__cut")), "plan")
 
     chosen = docs.select("*", *leaf).join(plan, paths)
-    partial = F.coalesce((order(F.col("epochs")) <= F.col("cut")).cast("int"), F.lit(0))
-    chosen = chosen.withColumn("copies", (F.col("epochs") + partial).cast("int")).where("copies > 0")
+    partial = F.coalesce((order(F.col("__epochs")) <= F.col("__cut")).cast("int"), F.lit(0))
+    chosen = chosen.withColumn("copies", (F.col("__epochs") + partial).cast("int")).where("copies > 0")
     fresh = [F.col(inner[name]).alias(name) for name in names if name not in docs.columns]
-    return chosen.select(*docs.columns, *fresh, "copies")
+    return chosen.select(*(c for c in docs.columns if c != "copies"), *fresh, "copies")

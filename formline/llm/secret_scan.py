@@ -44,6 +44,8 @@ class CharacterClass:
 
 # 20 random characters average 3.4 bits over 16 digits and 4.1 bits over 64 letters, digits and signs.
 WINDOW = 20
+# Longer strings are cut into pieces of this many characters, so that a scan takes time in proportion to the length.
+_PIECE = 512
 CLASSES = (
     CharacterClass("hex", r"[0-9A-Fa-f]+", 3.0),
     CharacterClass("base64", r"[A-Za-z0-9+/_-]+=*", 3.85),
@@ -83,8 +85,33 @@ def _xlogx(n: Column) -> Column:
     return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
 
+def _pieces(value: Column, window: int) -> Column:
+    """A string in pieces, each with the first characters of the next one, so that every window lies in one of them."""
+    cut = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{max(_PIECE, window)}}}"), F.lit(0))
+    following = F.arrays_zip(cut.alias("own"), F.slice(cut, F.lit(2), F.size(cut)).alias("next"))
+    return F.transform(following, lambda p: F.concat(p["own"], F.coalesce(F.substring(p["next"], 1, window - 1), F.lit(""))))
+
+
 def largest_window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """Largest Shannon entropy, in bits, of any ``window`` adjacent characters; null for a shorter string.
+    """Largest Shannon entropy, in bits, of any ``window`` adjacent characters; null for a shorter string."""
+    return F.array_max(F.transform(_pieces(value, window), lambda piece: _piece_entropy(piece, window)))
+
+
+def has_random_window(value: Column, entropy: float, window: int = WINDOW) -> Column:
+    """Whether any ``window`` adjacent characters have at least this entropy.
+
+    Stops at the first piece that has, and passes over those with too few different characters.
+    """
+
+    def random(piece: Column) -> Column:
+        letters = F.size(F.array_distinct(F.split(piece, "")))
+        return F.when(letters >= 2**entropy, F.coalesce(_piece_entropy(piece, window) >= entropy, F.lit(False))).otherwise(False)
+
+    return F.exists(_pieces(value, window), random)
+
+
+def _piece_entropy(value: Column, window: int) -> Column:
+    """Largest entropy of any window of one piece.
 
     The window slides by one character at a time.  Its sum of n*log2(n) over
     character counts n changes only by the character that leaves and the one that enters.
@@ -135,7 +162,7 @@ def _random_strings(text: Column, classes: Sequence[CharacterClass], allowed: Se
         value = x["value"]
         suspect = F.lit(False)
         for c in classes:
-            suspect = suspect | (value.rlike(f"^{c.members}$") & (largest_window_entropy(value) >= c.entropy))
+            suspect = suspect | (value.rlike(f"^{c.members}$") & has_random_window(value, c.entropy))
         known = value.rlike("|".join(f"(?:{p})" for p in allowed)) if allowed else F.lit(False)
         return F.when(known, False).otherwise(F.coalesce(suspect, F.lit(False)))
 

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z-]+)", re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;.*)?", re.S)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 RECORD_FIELDS = (
@@ -47,7 +49,10 @@ class Record:
 
 
 def parse_record(data: bytes) -> Record:
-    """Read back one record; header names keep their case, folded header lines are joined."""
+    """Read back one record; header names keep their case, folded header lines are joined.
+
+    Without a valid length the block ends with the data.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     headers: dict[str, str] = {}
     name = ""
@@ -58,7 +63,8 @@ def parse_record(data: bytes) -> Record:
             name, _, value = line.partition(":")
             headers[name] = value.strip()
     lower = {k.lower(): v for k, v in headers.items()}
-    return Record(headers, rest[: int(lower.get("content-length", len(rest)))])
+    length = lower.get("content-length", "")
+    return Record(headers, rest[: int(length)] if length.isascii() and length.isdigit() else rest)
 
 
 def digest(data: bytes) -> str:
@@ -76,6 +82,49 @@ def http_parts(block: bytes) -> tuple[int | None, list[tuple[str, str]], bytes]:
     return int(status) if status.isdigit() else None, headers, body
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; one that a crawler has joined already stays as it is."""
+    parts, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at)
+        size = _CHUNK_SIZE.fullmatch(body[at:end]) if end >= 0 else None
+        if size is None:
+            return b"".join(parts) if parts else body
+        length = int(size[1], 16)
+        if length == 0:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + length])
+        at = end + 2 + length + 2
+
+
+def content(headers: dict[str, str], body: bytes) -> bytes | None:
+    """The body without its transfer and content encodings; null if one of them is unknown.
+
+    A body that was cut short gives what can be read of it, and one that a crawler has unpacked already stays.
+    """
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    for name in reversed(headers.get("content-encoding", "").lower().split(",")):
+        name = name.strip()
+        if name in ("gzip", "x-gzip", "deflate"):
+            # 47 reads gzip and zlib heads; some servers send deflated data without a head.
+            for bits in (47, -15) if name == "deflate" else (47,):
+                try:
+                    body = zlib.decompressobj(bits).decompress(body)
+                    break
+                except zlib.error:
+                    continue
+        elif name not in ("", "identity"):
+            return None
+    return body
+
+
+def is_text(content_type: str | None) -> bool:
+    """Whether a content type, in any case, stands for text; a missing one does."""
+    kind = (content_type or "text/html").partition(";")[0].strip().lower()
+    return kind.startswith("text/") or kind.endswith(("html", "xml", "json", "javascript"))
+
+
 def plain_text(markup: str) -> str:
     """Visible text of a page, one line for each block of it."""
     text = _TAG.sub("", _BREAKS.sub("\n", _DROPPED.sub(" ", markup)))
@@ -100,7 +149,7 @@ def _derived(kind: str, source: dict[str, str], content_type: str, block: bytes)
 
 
 def derivatives(response: Record) -> Iterator[Record]:
-    """The metadata and conversion records of one response.
+    """The metadata record of one response, and the conversion record if its content is text.
 
     The metadata record holds the source's HTTP status and headers, its payload
     digest, and the page's title, language and links, as ``name: value`` lines.
@@ -108,11 +157,12 @@ def derivatives(response: Record) -> Iterator[Record]:
     source = {k.lower(): v for k, v in response.headers.items()}
     status, http, body = http_parts(response.block)
     kind = dict(http).get("content-type")
+    plain = content(dict(http), body) if is_text(kind) else None
     charset = _CHARSET.search(kind or "")
     try:
-        markup = body.decode(charset[1] if charset else "utf-8", "replace")
+        markup = (plain or b"").decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        markup = body.decode("utf-8", "replace")
+        markup = (plain or b"").decode("utf-8", "replace")
     payload = source.get("warc-payload-digest") or digest(body)
     title, language = _TITLE.search(markup), _LANGUAGE.search(markup)
     fields = [("source-payload-digest", payload), ("source-block-digest", source.get("warc-block-digest") or digest(response.block))]
@@ -123,12 +173,14 @@ def derivatives(response: Record) -> Iterator[Record]:
     fields += [("outlink", " ".join(html.unescape(a or b or c).split())) for a, b, c in _LINK.findall(markup)]
     block = "".join(f"{k}: {v}\r\n" for k, v in fields).encode()
     yield _derived("metadata", source, "application/warc-fields", block)
-    text = plain_text(markup) if kind is None or "html" in kind else markup
+    if plain is None:
+        return
+    text = plain_text(markup) if kind is None or "html" in kind.lower() else markup
     yield _derived("conversion", source, "text/plain; charset=UTF-8", text.encode("utf-8", "replace"))
 
 
 def derived_records(responses: DataFrame, id_column: str, record_column: str = "record") -> DataFrame:
-    """Two rows, metadata and conversion, for each archived response.
+    """Two rows, metadata and conversion, for each archived response; images and other data without text have no conversion.
 
     ``record_column`` holds whole response records as bytes.  Null and empty records
     give nothing; a record without an HTTP head counts as a bare page.  Record ids are a

@@ -1,7 +1,9 @@
 """Document operators against brute force and hand-made rows; all texts here are made up for the tests."""
 
+import gzip
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -310,3 +312,42 @@ def test_archived_pages_keep_text_after_an_open_head_and_repeated_headers():
     assert conversion.block == b"One\ntwo"
     assert b"http-header-set-cookie: a=1\r\nhttp-header-set-cookie: b=2\r\n" in metadata.block
     assert web_archive.plain_text("<head><title>T</title><p>One") == "One"
+
+
+def test_long_strings_are_scanned_in_proportion_to_their_length(spark):
+    # Made-up strings: one random stretch lies across the end of the first piece, the other after a million letters.
+    value = "q7Xz0Lp4Vt9Rb2Nk8Wd5"
+    texts = ["xy" * 251 + value + "xy" * 300, "xy" * 500_000 + value, "xy1" * 300_000]
+    longest = table(spark, texts[:1]).select(secret_scan.largest_window_entropy(F.col("text")).alias("e")).first().e
+    assert longest == pytest.approx(np.log2(20))
+    spans = secret_scan.secret_spans(table(spark, texts)).orderBy("doc_id").select(secret_scan.spans_text(F.col("spans")).alias("s"))
+    assert [r.s for r in spans.collect()] == [f"entropy:0:{len(texts[0])}", f"entropy:0:{len(texts[1])}", ""]
+
+
+def test_mixture_accepts_columns_with_its_own_names(spark):
+    docs = table(spark, [prose(i, 20) for i in range(8)]).withColumns({c: F.lit(7) for c in ("epochs", "cut", "copies", "tokens", "place")})
+    rows = mixing.mixture(docs, {"source": F.col("source")}, {})
+    assert rows.columns == ["doc_id", "text", "lang", "source", "bands", "epochs", "cut", "tokens", "place", "copies"]
+    assert {(r.epochs, r.cut, r.copies) for r in rows.collect()} == {(7, 7, 1)}
+
+
+def test_archived_bodies_are_unpacked_before_conversion():
+    # Made-up responses with the encodings and faults of real crawls.
+    page = b"<html><body><p>Hello</p></body></html>"
+    chunked = b"5\r\n" + page[:5] + b"\r\n" + f"{len(page) - 5:x};x=1\r\n".encode() + page[5:] + b"\r\n0\r\n\r\n"
+
+    def converted(head, body, length=None):
+        http = b"HTTP/1.1 200 OK\r\n" + head + b"\r\n\r\n" + body
+        record = f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {length or len(http)}\r\n\r\n".encode() + http
+        return [r.block.decode() for r in web_archive.derivatives(web_archive.parse_record(record))][1:]
+
+    packed = gzip.compress(page)
+    assert converted(b"Content-Type: Text/HTML", page) == ["Hello"]
+    assert converted(b"Content-Type: text/html\r\nContent-Encoding: gzip", packed) == ["Hello"]
+    assert converted(b"Content-Type: text/html\r\nContent-Encoding: gzip", page) == ["Hello"]
+    assert converted(b"Content-Type: text/html\r\nContent-Encoding: deflate", zlib.compress(page)[2:-4]) == ["Hello"]
+    assert converted(b"Content-Type: text/html\r\nTransfer-Encoding: chunked", chunked) == ["Hello"]
+    assert converted(b"Content-Type: text/html\r\nTransfer-Encoding: chunked", page) == ["Hello"]
+    assert converted(b"Content-Type: text/html", page, "unknown") == ["Hello"]
+    assert converted(b"Content-Type: image/png", b"\x89PNG") == []
+    assert converted(b"Content-Type: text/html\r\nContent-Encoding: br", b"\x01\x02") == []

@@ -24,6 +24,25 @@ def test_feature_plan_is_jvm_only_and_windows_are_partitioned(spark, data_root):
     assert windows and all(spec.strip() for spec in windows)
 
 
+def test_rows_travel_by_team_or_by_season_file(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    versions = matches.latest_versions(matches.classify_lines(tables.match_feed(spark, d), tables.season_files(spark, d)))
+    table = match_table(spark, TWO_TEAM_HISTORY)
+    build = form.FormBuild(table)
+    for df, keys in ((versions, ["source_file"]), (build.collisions, ["team"]), (form.form_by_match(form.rolling_form(form.team_rows(table))), ["source_file", "team"])):
+        shuffled_by = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(df))
+        assert sorted(re.sub(r"#\d+", "", key) for key in shuffled_by) == keys
+
+
+def test_few_date_collisions_leave_matches_in_place(spark):
+    table = match_table(spark, TWO_TEAM_HISTORY)
+    collisions = spark.createDataFrame([("X", TWO_TEAM_HISTORY[0][0])], "team string, day string").selectExpr("team", "date(day) match_date")
+    few, many = form.flag_collisions(table, collisions), form.flag_collisions(table, collisions, row_limit=0)
+    assert plan_text(few).count("BroadcastHashJoin") == 2
+    assert few.where("collides").count() == 1
+    assert sorted(few.select(table.columns).collect()) == sorted(many.select(table.columns).collect())
+
+
 def test_feed_scan_reads_only_needed_columns(spark, data_root):
     d = f"{data_root}/sf0.001"
     table, _ = matches.build_match_table(tables.match_feed(spark, d), tables.season_files(spark, d))

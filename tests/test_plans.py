@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import TWO_TEAM_HISTORY, match_table
 from formline.operators import form, matches, split
+from formline.plans import summaries
 from formline.sources import tables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -43,6 +44,13 @@ def test_few_date_collisions_leave_matches_in_place(spark):
     assert sorted(few.select(table.columns).collect()) == sorted(many.select(table.columns).collect())
 
 
+def test_league_tables_are_shuffled_by_season_only(spark, data_root):
+    text = plan_text(summaries.division_form_table(spark, f"{data_root}/sf0.001"))
+    shuffled_by = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
+    # One task holds all of a small feed, whose exchange then names no columns.
+    assert "Exchange" in text and {re.sub(r"#\d+", "", keys) for keys in shuffled_by} <= {"div, season"}
+
+
 def test_feed_scan_reads_only_needed_columns(spark, data_root):
     d = f"{data_root}/sf0.001"
     table, _ = matches.build_match_table(tables.match_feed(spark, d), tables.season_files(spark, d))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import TWO_TEAM_HISTORY, match_table
 from formline.operators import form, matches, split
+from formline.operators.shares import tasks_for
 from formline.plans import summaries
 from formline.sources import tables
 
@@ -35,6 +36,19 @@ def test_rows_travel_by_team_or_by_season_file(spark, data_root):
         assert sorted(re.sub(r"#\d+", "", key) for key in shuffled_by) == keys
 
 
+def test_small_compressed_partitions_are_not_merged(spark):
+    tasks = tasks_for(spark.range(1000), rows_per_task=100)
+    build = form.FormBuild(match_table(spark, TWO_TEAM_HISTORY), tasks=tasks)
+    assert tasks == 11
+    for df in (build.collisions, build.form_rows, build.by_match, form.form_as_of(build.team_rows, "2023-08-01", tasks=tasks)):
+        assert df.rdd.getNumPartitions() == tasks
+
+
+def test_latest_snapshots_sort_no_rows(spark):
+    features = form.FormBuild(match_table(spark, TWO_TEAM_HISTORY)).features.localCheckpoint()
+    assert "Sort" not in plan_text(form.latest_venue_snapshots(features))
+
+
 def test_few_date_collisions_leave_matches_in_place(spark):
     table = match_table(spark, TWO_TEAM_HISTORY)
     collisions = spark.createDataFrame([("X", TWO_TEAM_HISTORY[0][0])], "team string, day string").selectExpr("team", "date(day) match_date")

@@ -70,6 +70,11 @@ def test_drop_reasons(spark):
     assert not any(d in ("2023-07-29", "2023-08-01", "2023-08-12") for d, _ in reasons)
 
 
+def test_drop_reasons_regroup_only_sides_without_form(spark, monkeypatch):
+    monkeypatch.setattr(form, "form_by_match", None)
+    assert form.FormBuild(match_table(spark, TWO_TEAM_HISTORY)).drop_reasons().count() == 10
+
+
 def test_team_rows_points(spark):
     rows = form.team_rows(match_table(spark, [("2023-01-01", "X", "Y", 2, 1, "H"), ("2023-01-02", "Y", None, 0, 0, "D"),
                                                ("2023-01-03", "X", "Y", 0, 0, " H")]))

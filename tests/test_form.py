@@ -75,6 +75,13 @@ def test_drop_reasons_regroup_only_sides_without_form(spark, monkeypatch):
     assert form.FormBuild(match_table(spark, TWO_TEAM_HISTORY)).drop_reasons().count() == 10
 
 
+def test_features_regroup_only_sides_with_form(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(form, "sent_packed", lambda rows, columns, send: sent.append(rows) or send(rows))
+    assert form.FormBuild(match_table(spark, TWO_TEAM_HISTORY)).features.count() == 3
+    assert sent[0].count() < 2 * len(TWO_TEAM_HISTORY) - 10
+
+
 def test_team_rows_points(spark):
     rows = form.team_rows(match_table(spark, [("2023-01-01", "X", "Y", 2, 1, "H"), ("2023-01-02", "Y", None, 0, 0, "D"),
                                                ("2023-01-03", "X", "Y", 0, 0, " H")]))

@@ -126,6 +126,20 @@ def test_grouped_fits_match_brute_force_per_group(spark, training):
         np.testing.assert_allclose(goals[(g, "home_goals")], newton_poisson(standardize(x[sel]), hg[sel]), rtol=1e-6, atol=1e-8)
 
 
+def test_rows_that_train_several_models_are_read_once(spark, training):
+    df, *_ = training
+    copies = df.withColumn("model", F.explode(F.when(F.col("grp") == "c1", F.array(F.lit("m1"), F.lit("m2"))).otherwise(F.array(F.lit("m2")))))
+    stats = {"m1": [(7.0, 4.0)] * len(FEATURES), "m2": [(8.0, 5.0)] * len(FEATURES)}
+    copied = grouped_fit.fit_multinomial(copies, "model", FEATURES, "result", RESULT_CLASSES, stats)
+    shared = grouped_fit.fit_multinomial(
+        df, "grp", FEATURES, "result", RESULT_CLASSES, stats, models_of={"c1": ["m1", "m2"], "c2": ["m2"]}
+    )
+    assert set(shared) == set(copied) == {"m1", "m2"}
+    for model, (classes, theta) in copied.items():
+        assert shared[model][0] == classes
+        np.testing.assert_allclose(shared[model][1], theta, rtol=1e-8, atol=1e-10)
+
+
 def test_grouped_fit_leaves_out_absent_classes(spark, training):
     df, *_ = training
     only_two = df.filter(F.col("result") != "D")
